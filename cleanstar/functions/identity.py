@@ -64,18 +64,18 @@ def name_index(digest: Column, field_slot: int, list_size: int) -> Column:
 
 
 def zip_code(digest: Column) -> Column:
-    """Five ASCII digits."""
-    return F.format_string("%05d", F.pmod(digest_slice(digest, 17), F.lit(100000)))
+    """Five ASCII digits; null for a null digest."""
+    return F.when(digest.isNotNull(), F.format_string("%05d", F.pmod(digest_slice(digest, 17), F.lit(100000))))
 
 
 def ssn(digest: Column) -> Column:
-    """``NNN-NN-NNNN`` with area 001-899 except 666, group 01-99, serial 0001-9999."""
+    """``NNN-NN-NNNN`` with area 001-899 except 666, group 01-99, serial 0001-9999; null for a null digest."""
     v = digest_slice(digest, 25)
     area = F.pmod(v, F.lit(898)) + 1
     area = F.when(area >= 666, area + 1).otherwise(area)
     group = F.pmod(F.floor(v / 898), F.lit(99)) + 1
     serial = F.pmod(F.floor(v / (898 * 99)), F.lit(9999)) + 1
-    return F.format_string("%03d-%02d-%04d", area, group, serial)
+    return F.when(digest.isNotNull(), F.format_string("%03d-%02d-%04d", area, group, serial))
 
 
 def _plate_text(index: Column) -> Column:

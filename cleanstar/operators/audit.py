@@ -64,17 +64,32 @@ def clean_with_audit(
     of the raw ``context`` values that identify a row in the audit.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
-    date_columns = profile.date_columns.select(df)
+    date_columns = [c for c in profile.date_columns.select(df) if not dates.is_temporal(fields[c])]
+    typed_dates = [c for c in profile.date_columns.select(df) if dates.is_temporal(fields[c])]
+    rules = [r for r in profile.numeric_rules if r.column in fields]
+    reader = cleaning.lenient_number if profile.lenient else cleaning.strict_number
+
+    # First projection: every parse runs once per value, into its own column. The
+    # second projection refers to these columns several times; Spark keeps the two
+    # projections apart rather than repeat the parsing.
+    parsed = {f"_iso_{c}": F.date_format(dates.parse_date(F.col(c).cast("string"), profile.layouts), dates.ISO_DATE)
+              for c in date_columns}
+    parsed.update({f"_num_{r.column}": reader(F.col(r.column).cast("string"), r) for r in rules})
+    has_year = YEAR_COLUMN in fields
+    if has_year:
+        parsed["_year"] = cleaning.year_value(F.col(YEAR_COLUMN), profile.lenient)
+    step = df.select("*", *[e.alias(n) for n, e in parsed.items()])
+    if BIRTH_COLUMN in fields:
+        birth_iso = F.col(f"_iso_{BIRTH_COLUMN}") if BIRTH_COLUMN in date_columns else F.col(BIRTH_COLUMN)
+        step = step.withColumn("_age_days", cleaning.birth_age_days(birth_iso, clock))
+
     cleaned: dict[str, Column] = {}
     events: list[Column] = []
-
+    for name in typed_dates:
+        cleaned[name] = F.date_format(F.col(name), dates.ISO_DATE)
     for name in date_columns:
-        raw = F.col(name)
-        if dates.is_temporal(fields[name]):
-            cleaned[name] = F.date_format(raw, dates.ISO_DATE)
-            continue
-        text = raw.cast("string")
-        iso = F.date_format(dates.parse_date(text, profile.layouts), dates.ISO_DATE)
+        text = F.col(name).cast("string")
+        iso = F.col(f"_iso_{name}")
         cleaned[name] = iso
         unparsable = text.isNotNull() & ~dates.is_null_token(text) & iso.isNull()
         events.append(F.when(iso.isNotNull() & (iso != text), _event(name, "date_standardized", text, iso)))
@@ -82,35 +97,31 @@ def clean_with_audit(
         if name == BIRTH_COLUMN:
             events.append(F.when(unparsable, _event(name, "birth_date_invalid", text)))
 
-    if YEAR_COLUMN in fields:
+    if has_year:
         raw = F.col(YEAR_COLUMN)
-        year = cleaning.year_value(raw, profile.lenient)
+        year = F.col("_year")
         in_range = year.between(cleaning.MIN_YEAR, clock.year)
         cleaned[YEAR_COLUMN] = F.when(in_range, year)
         events.append(F.when(year.isNotNull() & ~in_range, _event(YEAR_COLUMN, "year_out_of_range", raw)))
         events.append(F.when(raw.isNotNull() & year.isNull(), _event(YEAR_COLUMN, "year_invalid", raw)))
 
     if BIRTH_COLUMN in fields:
-        iso = cleaned.get(BIRTH_COLUMN, F.col(BIRTH_COLUMN))
-        days = cleaning.birth_age_days(iso, clock)
+        days = F.col("_age_days")
         inside = days.between(cleaning.MIN_AGE_DAYS, cleaning.MAX_AGE_DAYS)
         age = F.format_string("%.1f", days / F.lit(365.25))
         events.append(
             F.when(days.isNotNull() & ~inside, _event(BIRTH_COLUMN, "age_unrealistic", F.col(BIRTH_COLUMN), None, age))
         )
-        cleaned[BIRTH_COLUMN] = F.when(inside, iso)
+        cleaned[BIRTH_COLUMN] = F.when(inside, cleaned.get(BIRTH_COLUMN, F.col(BIRTH_COLUMN)))
 
-    for rule in profile.numeric_rules:
-        if rule.column not in fields:
-            continue
+    for rule in rules:
         raw = F.col(rule.column)
-        reader = cleaning.lenient_number if profile.lenient else cleaning.strict_number
-        value = reader(raw.cast("string"), rule)
+        value = F.col(f"_num_{rule.column}")
         cleaned[rule.column] = cleaning.apply_sign_rule(value, rule, profile.lenient)
         events.append(F.when(value < 0, _event(rule.column, "negative_removed", raw)))
         events.append(F.when(raw.isNotNull() & value.isNull(), _event(rule.column, "numeric_invalid", raw)))
 
-    projected = df.select(
+    projected = step.select(
         *[cleaned.get(name, F.col(name)).alias(name) for name in df.columns],
         F.filter(F.array(*events), lambda e: e.isNotNull()).alias(EVENTS_COLUMN),
         F.struct(*[F.col(c).cast("string").alias(c) for c in context if c in fields]).alias(CONTEXT_COLUMN),
@@ -123,9 +134,14 @@ def cleaned_rows(with_events: DataFrame) -> DataFrame:
 
 
 def audit_events(with_events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per change event: ``keys``, the raw context values, then the event fields."""
+    """One row per change event: ``keys``, the raw context values, then the event fields.
+
+    The outer generator keeps Spark from inferring a non-empty-array filter and
+    pushing it below the generator, where it would evaluate every rule a second
+    time; rows without events are dropped after the generator instead.
+    """
     return with_events.select(
         *[F.col(k) for k in keys],
         F.col(f"{CONTEXT_COLUMN}.*"),
-        F.inline(F.col(EVENTS_COLUMN)),
-    )
+        F.inline_outer(F.col(EVENTS_COLUMN)),
+    ).where(F.col("reason").isNotNull())

@@ -103,7 +103,7 @@ def attach_identity(
         F.col("Last_Name"),
         idf.zip_code(digest).alias("ZipCode"),
         idf.licence_plate(k, digest, keying).alias("LicensePlateNumber"),
-        F.when(digest.isNotNull(), idf.ssn(digest)).alias("SSN"),
+        idf.ssn(digest).alias("SSN"),
     )
 
 

@@ -251,7 +251,11 @@ def cast_violations(cleaned: DataFrame, specs: tuple[TableSpec, ...] = WAREHOUSE
                     ),
                 )
             )
-    flagged = cleaned.select(F.explode(F.filter(F.array(*events), lambda e: e.isNotNull())).alias("e"))
+    # An outer generator, filtered above it, keeps Spark from pushing a
+    # non-empty-array filter (and every check with it) below the generator.
+    flagged = cleaned.select(F.explode_outer(F.filter(F.array(*events), lambda e: e.isNotNull())).alias("e")).where(
+        F.col("e").isNotNull()
+    )
     return (
         flagged.groupBy("e.target_table", "e.column_name", "e.bad_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
