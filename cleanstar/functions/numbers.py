@@ -41,17 +41,25 @@ def trim_spaces(text: Column) -> Column:
     return F.trim(text, F.lit(" "))
 
 
+# The same characters as a plain set, for trimming without a regular expression.
+UNICODE_SPACE_CHARS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_white_space(text: Column) -> Column:
     """Remove any Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"(?U)^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+\z", "")
+    return F.trim(text, F.lit(UNICODE_SPACE_CHARS))
 
 
 def strict_integer(text: Column, target: str) -> Column:
     """Sign and ASCII digits only, surrounding spaces ignored; out of range is null."""
     trimmed = trim_spaces(text.cast("string"))
     low, high = _INTEGER_RANGES[target]
-    as_decimal = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("decimal(38,0)"))
-    return F.when(as_decimal.between(low, high), as_decimal.cast(target))
+    as_long = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
+    return F.when(as_long.between(low, high), as_long.cast(target))
 
 
 def strict_double(text: Column) -> Column:
@@ -85,7 +93,9 @@ def lenient_integer(text: Column, target: str = "bigint") -> Column:
     low, high = _INTEGER_RANGES[target]
     as_decimal = F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("decimal(38,6)"))
     truncated = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
-    return F.when(truncated.between(low, high), truncated.cast(target))
+    exact = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
+    whole = F.coalesce(exact, F.when(truncated.between(low, high), truncated.cast("bigint")))
+    return F.when(whole.between(low, high), whole.cast(target))
 
 
 def is_number_text(text: Column) -> Column:

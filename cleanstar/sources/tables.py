@@ -26,9 +26,21 @@ log = logging.getLogger(__name__)
 _COMMIT_MARKER = "_SUCCESS"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the input table ``name`` from ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the input table ``name`` from ``folder``.
+
+    With ``spread``, when the scan yields fewer splits than the cluster has task
+    slots (a small table, or one stored as a single row group), rows are spread
+    round-robin over that many partitions so that per-row cleaning uses every
+    core. A large table already scans in many splits and is read as is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if not spread:
+        return df
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def shared_work_dir(spark: SparkSession) -> str:
