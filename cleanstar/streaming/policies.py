@@ -2,7 +2,9 @@
 
 Sources are folders that files land in. Policy rows arrive as Parquet files of
 the raw table's schema; delivered CSV files arrive as Parquet files of their
-text lines (``file_name, line_no, line``), one per delivered file.
+text lines (``file_name, line_no, line``). Each landed lines file must hold
+whole delivered files (header included), since a file is parsed by its own
+header within the micro-batch that reads it.
 
 Exactly-once output:
 
@@ -10,9 +12,10 @@ Exactly-once output:
   projections written by the Parquet file sink, whose commit log in the sink
   folder makes every micro-batch visible once, across restarts.
 * :func:`start_fact_stream` and :func:`start_csv_audit_stream` use
-  ``foreachBatch``; each batch writes only partitions named by its batch id with
-  dynamic partition overwrite, so a batch replayed after a restart replaces its
-  own earlier output instead of adding to it.
+  ``foreachBatch``; each batch overwrites only its own ``ingest_batch=<id>``
+  folder, so a batch replayed after a restart replaces its earlier output
+  instead of adding to it. Readers see ``ingest_batch`` as a partition column;
+  the fact stays partitioned by contract start below it.
 
 No stage keeps state or a watermark: late rows are cleaned like any other and
 never dropped, and an ID's identity is a pure function of the ID, so it is the
@@ -67,7 +70,7 @@ def start_enrich_stream(
     sink: str,
     checkpoint: str,
     keying: IdentityKeying = IdentityKeying(),
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every landed policy row, with its identity, to the enriched table at ``sink``."""
     rows = _read_files(spark, source, schema, max_files_per_trigger)
@@ -83,7 +86,7 @@ def start_clean_stream(
     checkpoint: str,
     clock: RunClock,
     keying: IdentityKeying = IdentityKeying(),
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Enrich and clean (table profile) every landed policy row into the high-quality table."""
     rows = _read_files(spark, source, schema, max_files_per_trigger)
@@ -98,7 +101,7 @@ def start_fact_stream(
     fact_folder: str,
     checkpoint: str,
     clock: RunClock,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append fact rows for newly cleaned rows, batch by batch, partitioned by contract start.
 
@@ -110,12 +113,10 @@ def start_fact_stream(
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = warehouse.build_table(batch, warehouse.FACT_POLICY_ACTIVITY, clock, guard=True)
         (
-            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .hint("rebalance", "Date_start_contract")
+            rows.hint("rebalance", "Date_start_contract")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("Date_start_contract", BATCH_COLUMN)
-            .parquet(fact_folder)
+            .partitionBy("Date_start_contract")
+            .parquet(f"{fact_folder}/{BATCH_COLUMN}={batch_id}")
         )
 
     return (
@@ -142,7 +143,7 @@ def start_csv_audit_stream(
     checkpoint: str,
     clock: RunClock,
     keying: IdentityKeying = IdentityKeying(),
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clean delivered CSV files as they land; append cleaned rows, audit events and quarantined lines.
 
@@ -166,13 +167,7 @@ def start_csv_audit_stream(
             "quarantine": parsed.quarantined,
         }
         for name, df in outputs.items():
-            (
-                df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
-                .parquet(f"{output_folder}/{name}")
-            )
+            df.write.mode("overwrite").parquet(f"{output_folder}/{name}/{BATCH_COLUMN}={batch_id}")
 
     return (
         lines.writeStream.foreachBatch(process)
