@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+# Read marker for a quoted empty field, told apart from an unquoted empty (null) one.
+_EMPTY_MARK = "\u0000empty\u0000"
 
 _OPTIONS = {
     "header": "true",
@@ -37,11 +40,13 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
     Quoted fields may span lines, so files are read whole (``multiLine``); the
     folder's many files still read in parallel.
     """
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**_OPTIONS)
         .option("multiLine", "true")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .csv(folder)
     )
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in strings})
