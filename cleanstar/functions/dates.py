@@ -1,12 +1,15 @@
 """Date standardization expressions.
 
-A date layout is a whole-text shape (an anchored regular expression) plus the Spark
-datetime pattern that reads the text once the shape has matched. The shape guard
-does what a strict parser would: it rejects outer spaces, two-digit years, year
-0000, ``T`` separators and trailing junk, and checks the time of day, which is
-then dropped. Spark's parser (strict resolver) rejects impossible days such as
-31 February, so the first layout that *reads* a value wins, not the first whose
-shape matches.
+A date layout is a whole-text shape: an anchored regular expression whose groups
+hold the year, month (number or English name) and day. The shape rejects outer
+spaces, two-digit years, year 0000, ``T`` separators and trailing junk, and checks
+the time of day, which is then dropped.
+
+The layouts of a profile are tried in order; the first one whose shape matches
+and whose groups name a real day gives the date. Groups are turned into a date
+with ``try_make_timestamp_ntz`` (no text parser, no time zone, null for 31
+February), so each value costs a few regular-expression tests and no exception
+handling.
 
 Everything here is a native Catalyst expression: no Python runs per row.
 """
@@ -25,62 +28,55 @@ NULL_TOKENS = ("", "nan", "nat", "none", "null")
 _DAY = r"(0?[1-9]|[12][0-9]|3[01])"
 _MONTH = r"(0?[1-9]|1[0-2])"
 _YEAR = r"((?!0000)[0-9]{4})"
-_TIME = r" +(2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]"
+_TIME = r" +(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]"
 _FRACTION = r"\.[0-9]{1,6}"
 # English month names, as a C-locale strptime reads them with %b and %B.
 _SHORT_MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 _LONG_MONTHS = (
     "january|february|march|april|may|june|july|august|september|october|november|december"
 )
+_MONTH_PREFIXES = tuple(_SHORT_MONTHS.split("|"))
 
 
 @dataclass(frozen=True)
 class DateLayout:
-    """One accepted date layout.
-
-    ``shape`` must match the whole text. ``pattern`` is the Spark datetime pattern
-    applied to the text after runs of spaces are collapsed; when ``date_part_only``
-    is set, only the text before the first space is parsed (the time was already
-    validated by the shape).
-    """
+    """One accepted date layout: its whole-text shape and which groups hold year, month, day."""
 
     name: str
     shape: str
-    pattern: str
-    date_part_only: bool = False
+    year_group: int
+    month_group: int
+    day_group: int
+    month_by_name: bool = False
 
-    @property
-    def needs_space_collapse(self) -> bool:
-        return " " in self.pattern or self.date_part_only
 
-
-# The table profile's fourteen layouts in priority order, written as the
-# strptime formats they stand for.
+# The table profile's fourteen layouts in priority order, named by the strptime
+# formats they stand for.
 TABLE_LAYOUTS: tuple[DateLayout, ...] = (
-    DateLayout("%Y-%m-%d %H:%M:%S.%f", rf"^{_YEAR}-{_MONTH}-{_DAY}{_TIME}{_FRACTION}\z", "yyyy-M-d", True),
-    DateLayout("%Y-%m-%d %H:%M:%S", rf"^{_YEAR}-{_MONTH}-{_DAY}{_TIME}\z", "yyyy-M-d", True),
-    DateLayout("%Y-%m-%d", rf"^{_YEAR}-{_MONTH}-{_DAY}\z", "yyyy-M-d"),
-    DateLayout("%d/%m/%Y", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", "d/M/yyyy"),
-    DateLayout("%m/%d/%Y", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", "M/d/yyyy"),
-    DateLayout("%Y/%m/%d", rf"^{_YEAR}/{_MONTH}/{_DAY}\z", "yyyy/M/d"),
-    DateLayout("%d-%m-%Y", rf"^{_DAY}-{_MONTH}-{_YEAR}\z", "d-M-yyyy"),
-    DateLayout("%m-%d-%Y", rf"^{_MONTH}-{_DAY}-{_YEAR}\z", "M-d-yyyy"),
-    DateLayout("%d.%m.%Y", rf"^{_DAY}\.{_MONTH}\.{_YEAR}\z", "d.M.yyyy"),
-    DateLayout("%Y.%m.%d", rf"^{_YEAR}\.{_MONTH}\.{_DAY}\z", "yyyy.M.d"),
-    DateLayout("%b %d %Y", rf"(?i)^({_SHORT_MONTHS}) +{_DAY} +{_YEAR}\z", "MMM d yyyy"),
-    DateLayout("%d %b %Y", rf"(?i)^{_DAY} +({_SHORT_MONTHS}) +{_YEAR}\z", "d MMM yyyy"),
-    DateLayout("%B %d %Y", rf"(?i)^({_LONG_MONTHS}) +{_DAY} +{_YEAR}\z", "MMMM d yyyy"),
-    DateLayout("%d %B %Y", rf"(?i)^{_DAY} +({_LONG_MONTHS}) +{_YEAR}\z", "d MMMM yyyy"),
+    DateLayout("%Y-%m-%d %H:%M:%S.%f", rf"^{_YEAR}-{_MONTH}-{_DAY}{_TIME}{_FRACTION}\z", 1, 2, 3),
+    DateLayout("%Y-%m-%d %H:%M:%S", rf"^{_YEAR}-{_MONTH}-{_DAY}{_TIME}\z", 1, 2, 3),
+    DateLayout("%Y-%m-%d", rf"^{_YEAR}-{_MONTH}-{_DAY}\z", 1, 2, 3),
+    DateLayout("%d/%m/%Y", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", 3, 2, 1),
+    DateLayout("%m/%d/%Y", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", 3, 1, 2),
+    DateLayout("%Y/%m/%d", rf"^{_YEAR}/{_MONTH}/{_DAY}\z", 1, 2, 3),
+    DateLayout("%d-%m-%Y", rf"^{_DAY}-{_MONTH}-{_YEAR}\z", 3, 2, 1),
+    DateLayout("%m-%d-%Y", rf"^{_MONTH}-{_DAY}-{_YEAR}\z", 3, 1, 2),
+    DateLayout("%d.%m.%Y", rf"^{_DAY}\.{_MONTH}\.{_YEAR}\z", 3, 2, 1),
+    DateLayout("%Y.%m.%d", rf"^{_YEAR}\.{_MONTH}\.{_DAY}\z", 1, 2, 3),
+    DateLayout("%b %d %Y", rf"(?i)^({_SHORT_MONTHS}) +{_DAY} +{_YEAR}\z", 3, 1, 2, True),
+    DateLayout("%d %b %Y", rf"(?i)^{_DAY} +({_SHORT_MONTHS}) +{_YEAR}\z", 3, 2, 1, True),
+    DateLayout("%B %d %Y", rf"(?i)^({_LONG_MONTHS}) +{_DAY} +{_YEAR}\z", 3, 1, 2, True),
+    DateLayout("%d %B %Y", rf"(?i)^{_DAY} +({_LONG_MONTHS}) +{_YEAR}\z", 3, 2, 1, True),
 )
 
 # The file profile's six layouts in priority order.
 FILE_LAYOUTS: tuple[DateLayout, ...] = (
-    DateLayout("%Y-%m-%d", rf"^{_YEAR}-{_MONTH}-{_DAY}\z", "yyyy-M-d"),
-    DateLayout("%d/%m/%Y", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", "d/M/yyyy"),
-    DateLayout("%m/%d/%Y", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", "M/d/yyyy"),
-    DateLayout("%d-%m-%Y", rf"^{_DAY}-{_MONTH}-{_YEAR}\z", "d-M-yyyy"),
-    DateLayout("%Y/%m/%d", rf"^{_YEAR}/{_MONTH}/{_DAY}\z", "yyyy/M/d"),
-    DateLayout("%d.%m.%Y", rf"^{_DAY}\.{_MONTH}\.{_YEAR}\z", "d.M.yyyy"),
+    DateLayout("%Y-%m-%d", rf"^{_YEAR}-{_MONTH}-{_DAY}\z", 1, 2, 3),
+    DateLayout("%d/%m/%Y", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", 3, 2, 1),
+    DateLayout("%m/%d/%Y", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", 3, 1, 2),
+    DateLayout("%d-%m-%Y", rf"^{_DAY}-{_MONTH}-{_YEAR}\z", 3, 2, 1),
+    DateLayout("%Y/%m/%d", rf"^{_YEAR}/{_MONTH}/{_DAY}\z", 1, 2, 3),
+    DateLayout("%d.%m.%Y", rf"^{_DAY}\.{_MONTH}\.{_YEAR}\z", 3, 2, 1),
 )
 
 ISO_DATE = "yyyy-MM-dd"
@@ -95,36 +91,44 @@ def is_null_token(text: Column) -> Column:
     return F.lower(text).isin(*NULL_TOKENS)
 
 
-def _candidate(text: Column, layout: DateLayout) -> Column:
-    value = F.regexp_replace(text, " +", " ") if layout.needs_space_collapse else text
-    if layout.date_part_only:
-        value = F.substring_index(value, " ", 1)
-    return F.try_to_date(value, layout.pattern)
-
+def _month(text: Column, layout: DateLayout) -> Column:
+    value = F.regexp_extract(text, layout.shape, layout.month_group)
+    if layout.month_by_name:
+        prefixes = F.array(*[F.lit(p) for p in _MONTH_PREFIXES])
+        return F.array_position(prefixes, F.lower(F.substring(value, 1, 3))).cast("int")
+    return value.cast("int")
 
-def parse_date(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
-    """The date read by the first layout that reads the text, else null.
 
-    Null tokens give null. Each layout costs one regex test; the parser only runs
-    on texts whose shape matched, and evaluation stops at the first success.
-    """
-    candidates = [F.when(text.rlike(layout.shape), _candidate(text, layout)) for layout in layouts]
-    return F.when(~is_null_token(text), F.coalesce(*candidates))
+def _reading(text: Column, layout: DateLayout) -> Column:
+    """The date this layout's groups name, or null for an impossible day (31 February)."""
+    year = F.regexp_extract(text, layout.shape, layout.year_group).cast("int")
+    day = F.regexp_extract(text, layout.shape, layout.day_group).cast("int")
+    midnight = F.try_make_timestamp_ntz(year, _month(text, layout), day, F.lit(0), F.lit(0), F.lit(0))
+    return midnight.cast("date")
 
 
 def parse_date_with_layout(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
     """Struct ``(date, layout)``: the date and the 1-based number of the layout that read it.
 
-    Both fields are null for nulls, null tokens and unreadable text.
+    Both fields are null for nulls, null tokens and unreadable text. Each layout's
+    regular expression is tested at most once, and only the first matching
+    layout's groups are read.
     """
-    branches = None
-    for number, layout in enumerate(layouts, start=1):
-        candidate = _candidate(text, layout)
-        condition = text.rlike(layout.shape) & candidate.isNotNull()
-        value = F.struct(candidate.alias("date"), F.lit(number).alias("layout"))
-        branches = F.when(condition, value) if branches is None else branches.when(condition, value)
-    empty = F.struct(F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("layout"))
-    return F.when(is_null_token(text) | text.isNull(), empty).otherwise(branches.otherwise(empty))
+    first = F.coalesce(
+        *[
+            F.when(text.rlike(layout.shape), F.struct(_reading(text, layout).alias("date"), F.lit(i).alias("layout")))
+            for i, layout in enumerate(layouts, start=1)
+        ]
+    )
+    first = F.when(~is_null_token(text), first)
+    date = first["date"]
+    return F.struct(date.alias("date"), F.when(date.isNotNull(), first["layout"]).alias("layout"))
+
+
+def parse_date(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
+    """The date read by the first layout that reads the text, else null (null tokens too)."""
+    first = F.coalesce(*[F.when(text.rlike(layout.shape), _reading(text, layout)) for layout in layouts])
+    return F.when(~is_null_token(text), first)
 
 
 def standardize_date_text(value: Column, data_type: DataType, layouts: tuple[DateLayout, ...]) -> Column:
