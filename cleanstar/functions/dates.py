@@ -5,11 +5,17 @@ hold the year, month (number or English name) and day. The shape rejects outer
 spaces, two-digit years, year 0000, ``T`` separators and trailing junk, and checks
 the time of day, which is then dropped.
 
-The layouts of a profile are tried in order; the first one whose shape matches
-and whose groups name a real day gives the date. Groups are turned into a date
-with ``try_make_timestamp_ntz`` (no text parser, no time zone, null for 31
-February), so each value costs a few regular-expression tests and no exception
-handling.
+The layouts of a profile are tried in order and the first *shape* that matches
+decides the reading; the date it names is then checked once (a real day). This
+equals "the first layout that reads the value": shapes with different separators
+or year positions never match the same text, and where day-first and
+month-first both match, the day-first reading can only fail on a day above 28,
+which then cannot be a month. All layouts of a profile form one
+alternation, which Java's regular expressions try in order; the matching text is
+rewritten to ``year|month|day`` by group references and turned into a date by
+one conversion. Each value costs one regular-expression test and one rewrite,
+with no exception handling, and the generated code stays small enough for the
+JIT compiler.
 
 Everything here is a native Catalyst expression: no Python runs per row.
 """
@@ -40,45 +46,67 @@ _MONTH_PREFIXES = tuple(_SHORT_MONTHS.split("|"))
 
 @dataclass(frozen=True)
 class DateLayout:
-    """One accepted date layout: its whole-text shape and which groups hold year, month, day."""
+    """One accepted date layout: its pattern and which of its three groups hold year, month, day."""
 
     name: str
-    shape: str
+    body: str
     year_group: int
     month_group: int
     day_group: int
-    month_by_name: bool = False
+
+    @property
+    def shape(self) -> str:
+        """The layout as a whole-text, case-insensitive regular expression."""
+        return rf"(?i)^{self.body}\z"
 
 
 # The table profile's fourteen layouts in priority order, named by the strptime
 # formats they stand for.
 TABLE_LAYOUTS: tuple[DateLayout, ...] = (
-    DateLayout("%Y-%m-%d %H:%M:%S.%f", rf"^{_YEAR}-{_MONTH}-{_DAY}{_TIME}{_FRACTION}\z", 1, 2, 3),
-    DateLayout("%Y-%m-%d %H:%M:%S", rf"^{_YEAR}-{_MONTH}-{_DAY}{_TIME}\z", 1, 2, 3),
-    DateLayout("%Y-%m-%d", rf"^{_YEAR}-{_MONTH}-{_DAY}\z", 1, 2, 3),
-    DateLayout("%d/%m/%Y", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", 3, 2, 1),
-    DateLayout("%m/%d/%Y", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", 3, 1, 2),
-    DateLayout("%Y/%m/%d", rf"^{_YEAR}/{_MONTH}/{_DAY}\z", 1, 2, 3),
-    DateLayout("%d-%m-%Y", rf"^{_DAY}-{_MONTH}-{_YEAR}\z", 3, 2, 1),
-    DateLayout("%m-%d-%Y", rf"^{_MONTH}-{_DAY}-{_YEAR}\z", 3, 1, 2),
-    DateLayout("%d.%m.%Y", rf"^{_DAY}\.{_MONTH}\.{_YEAR}\z", 3, 2, 1),
-    DateLayout("%Y.%m.%d", rf"^{_YEAR}\.{_MONTH}\.{_DAY}\z", 1, 2, 3),
-    DateLayout("%b %d %Y", rf"(?i)^({_SHORT_MONTHS}) +{_DAY} +{_YEAR}\z", 3, 1, 2, True),
-    DateLayout("%d %b %Y", rf"(?i)^{_DAY} +({_SHORT_MONTHS}) +{_YEAR}\z", 3, 2, 1, True),
-    DateLayout("%B %d %Y", rf"(?i)^({_LONG_MONTHS}) +{_DAY} +{_YEAR}\z", 3, 1, 2, True),
-    DateLayout("%d %B %Y", rf"(?i)^{_DAY} +({_LONG_MONTHS}) +{_YEAR}\z", 3, 2, 1, True),
+    DateLayout("%Y-%m-%d %H:%M:%S.%f", rf"{_YEAR}-{_MONTH}-{_DAY}{_TIME}{_FRACTION}", 1, 2, 3),
+    DateLayout("%Y-%m-%d %H:%M:%S", rf"{_YEAR}-{_MONTH}-{_DAY}{_TIME}", 1, 2, 3),
+    DateLayout("%Y-%m-%d", rf"{_YEAR}-{_MONTH}-{_DAY}", 1, 2, 3),
+    DateLayout("%d/%m/%Y", rf"{_DAY}/{_MONTH}/{_YEAR}", 3, 2, 1),
+    DateLayout("%m/%d/%Y", rf"{_MONTH}/{_DAY}/{_YEAR}", 3, 1, 2),
+    DateLayout("%Y/%m/%d", rf"{_YEAR}/{_MONTH}/{_DAY}", 1, 2, 3),
+    DateLayout("%d-%m-%Y", rf"{_DAY}-{_MONTH}-{_YEAR}", 3, 2, 1),
+    DateLayout("%m-%d-%Y", rf"{_MONTH}-{_DAY}-{_YEAR}", 3, 1, 2),
+    DateLayout("%d.%m.%Y", rf"{_DAY}\.{_MONTH}\.{_YEAR}", 3, 2, 1),
+    DateLayout("%Y.%m.%d", rf"{_YEAR}\.{_MONTH}\.{_DAY}", 1, 2, 3),
+    DateLayout("%b %d %Y", rf"({_SHORT_MONTHS}) +{_DAY} +{_YEAR}", 3, 1, 2),
+    DateLayout("%d %b %Y", rf"{_DAY} +({_SHORT_MONTHS}) +{_YEAR}", 3, 2, 1),
+    DateLayout("%B %d %Y", rf"({_LONG_MONTHS}) +{_DAY} +{_YEAR}", 3, 1, 2),
+    DateLayout("%d %B %Y", rf"{_DAY} +({_LONG_MONTHS}) +{_YEAR}", 3, 2, 1),
 )
 
 # The file profile's six layouts in priority order.
 FILE_LAYOUTS: tuple[DateLayout, ...] = (
-    DateLayout("%Y-%m-%d", rf"^{_YEAR}-{_MONTH}-{_DAY}\z", 1, 2, 3),
-    DateLayout("%d/%m/%Y", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", 3, 2, 1),
-    DateLayout("%m/%d/%Y", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", 3, 1, 2),
-    DateLayout("%d-%m-%Y", rf"^{_DAY}-{_MONTH}-{_YEAR}\z", 3, 2, 1),
-    DateLayout("%Y/%m/%d", rf"^{_YEAR}/{_MONTH}/{_DAY}\z", 1, 2, 3),
-    DateLayout("%d.%m.%Y", rf"^{_DAY}\.{_MONTH}\.{_YEAR}\z", 3, 2, 1),
+    DateLayout("%Y-%m-%d", rf"{_YEAR}-{_MONTH}-{_DAY}", 1, 2, 3),
+    DateLayout("%d/%m/%Y", rf"{_DAY}/{_MONTH}/{_YEAR}", 3, 2, 1),
+    DateLayout("%m/%d/%Y", rf"{_MONTH}/{_DAY}/{_YEAR}", 3, 1, 2),
+    DateLayout("%d-%m-%Y", rf"{_DAY}-{_MONTH}-{_YEAR}", 3, 2, 1),
+    DateLayout("%Y/%m/%d", rf"{_YEAR}/{_MONTH}/{_DAY}", 1, 2, 3),
+    DateLayout("%d.%m.%Y", rf"{_DAY}\.{_MONTH}\.{_YEAR}", 3, 2, 1),
 )
 
+
+def combined_shape(layouts: tuple[DateLayout, ...]) -> str:
+    """All layouts as one whole-text alternation, tried in priority order."""
+    return rf"(?i)^(?:{'|'.join(layout.body for layout in layouts)})\z"
+
+
+def _canonical_replacement(layouts: tuple[DateLayout, ...]) -> str:
+    """``year|month|day`` built from the groups of whichever alternative matched.
+
+    Each layout has exactly three groups, so layout ``k`` owns groups ``3k+1`` to
+    ``3k+3``; groups of the alternatives that did not match are empty.
+    """
+    def refs(role: str) -> str:
+        return "".join(f"${3 * k + getattr(layout, role)}" for k, layout in enumerate(layouts))
+
+    return f"{refs('year_group')}|{refs('month_group')}|{refs('day_group')}"
+
+
 ISO_DATE = "yyyy-MM-dd"
 
 
@@ -91,44 +119,51 @@ def is_null_token(text: Column) -> Column:
     return F.lower(text).isin(*NULL_TOKENS)
 
 
-def _month(text: Column, layout: DateLayout) -> Column:
-    value = F.regexp_extract(text, layout.shape, layout.month_group)
-    if layout.month_by_name:
-        prefixes = F.array(*[F.lit(p) for p in _MONTH_PREFIXES])
-        return F.array_position(prefixes, F.lower(F.substring(value, 1, 3))).cast("int")
-    return value.cast("int")
-
-
-def _reading(text: Column, layout: DateLayout) -> Column:
-    """The date this layout's groups name, or null for an impossible day (31 February)."""
-    year = F.regexp_extract(text, layout.shape, layout.year_group).cast("int")
-    day = F.regexp_extract(text, layout.shape, layout.day_group).cast("int")
-    midnight = F.try_make_timestamp_ntz(year, _month(text, layout), day, F.lit(0), F.lit(0), F.lit(0))
+def _date_from_parts(canonical: Column) -> Column:
+    """The date named by ``year|month|day`` text (month as number or English name); null if impossible."""
+    parts = F.split(canonical, r"\|")
+    month_text = parts[1]
+    prefixes = F.array(*[F.lit(p) for p in _MONTH_PREFIXES])
+    month = F.when(month_text.rlike("^[0-9]+$"), month_text.cast("int")).otherwise(
+        F.array_position(prefixes, F.lower(F.substring(month_text, 1, 3))).cast("int")
+    )
+    midnight = F.try_make_timestamp_ntz(
+        parts[0].cast("int"), month, parts[2].cast("int"), F.lit(0), F.lit(0), F.lit(0)
+    )
     return midnight.cast("date")
 
 
-def parse_date_with_layout(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
-    """Struct ``(date, layout)``: the date and the 1-based number of the layout that read it.
+def parse_date(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
+    """The date read by the first layout that reads the text, else null (null tokens too).
 
-    Both fields are null for nulls, null tokens and unreadable text. Each layout's
-    regular expression is tested at most once, and only the first matching
-    layout's groups are read.
+    One test of the combined alternation and, on a match, one rewrite of the
+    text to ``year|month|day``; the date is then built with
+    ``try_make_timestamp_ntz`` (no text parser, no time zone, null for an
+    impossible day such as 31 February).
     """
-    first = F.coalesce(
-        *[
-            F.when(text.rlike(layout.shape), F.struct(_reading(text, layout).alias("date"), F.lit(i).alias("layout")))
-            for i, layout in enumerate(layouts, start=1)
-        ]
+    shape = combined_shape(layouts)
+    canonical = F.when(
+        ~is_null_token(text) & text.rlike(shape), F.regexp_replace(text, shape, _canonical_replacement(layouts))
     )
-    first = F.when(~is_null_token(text), first)
-    date = first["date"]
-    return F.struct(date.alias("date"), F.when(date.isNotNull(), first["layout"]).alias("layout"))
+    return _date_from_parts(canonical)
 
 
-def parse_date(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
-    """The date read by the first layout that reads the text, else null (null tokens too)."""
-    first = F.coalesce(*[F.when(text.rlike(layout.shape), _reading(text, layout)) for layout in layouts])
-    return F.when(~is_null_token(text), first)
+def layout_number(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
+    """1-based number of the first layout whose shape matches the text, else null."""
+    number = None
+    for i, layout in enumerate(layouts, start=1):
+        matched = text.rlike(layout.shape)
+        number = F.when(matched, F.lit(i)) if number is None else number.when(matched, F.lit(i))
+    return number
+
+
+def parse_date_with_layout(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
+    """Struct ``(date, layout)``: the date and the 1-based number of the layout that read it.
+
+    Both fields are null for nulls, null tokens and unreadable text.
+    """
+    date = parse_date(text, layouts)
+    return F.struct(date.alias("date"), F.when(date.isNotNull(), layout_number(text, layouts)).alias("layout"))
 
 
 def standardize_date_text(value: Column, data_type: DataType, layouts: tuple[DateLayout, ...]) -> Column:
