@@ -46,7 +46,7 @@ def duck(medium_tables):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, duck, medium_tables, name):
+def test_query_matches_duckdb_statement(spark, duck, medium_tables, name):
     ours = getattr(runs, name)(spark, medium_tables)
     expected = duck.execute(ORACLE_SQL[name]).fetchall()
     got = [tuple(r) for r in ours.collect()]
