@@ -261,3 +261,21 @@ def audit_reason_summary(audit_rows: DataFrame) -> DataFrame:
 
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def latest_versions(rows: DataFrame, version_columns: Sequence[str] = ("Ingest_ts", "Premium")) -> DataFrame:
+    """One row per record, keeping its latest landed version.
+
+    A record is identified by every column except ``version_columns``; among rows
+    of one record the greatest ``version_columns`` tuple wins (latest landing
+    time first, then the larger value, nulls lowest), so exact repeats collapse
+    and a later correction replaces the row it corrects. This is a hash
+    aggregate with partial aggregation, so a record with many copies is reduced
+    on each task before the shuffle.
+    """
+    key = [c for c in rows.columns if c not in version_columns]
+    latest = F.max(F.struct(*[F.col(c) for c in version_columns])).alias("_latest")
+    grouped = rows.groupBy(*key).agg(latest)
+    return grouped.select(
+        *[F.col(f"_latest.{c}").alias(c) if c in version_columns else F.col(c) for c in rows.columns]
+    )

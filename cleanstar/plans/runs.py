@@ -463,3 +463,8 @@ def clean_new_policy_rows(
     for until in landing_cut_points(spark, raw, runs):
         incremental.clean_new_rows(store, raw, pool, clock, until, keying)
     return incremental.high_quality_rows(store)
+
+
+def latest_policy_versions(spark, tables_dir) -> DataFrame:
+    """Raw policy rows with corrections applied: the latest landed version of each record."""
+    return reports.latest_versions(raw_policies(spark, tables_dir))
