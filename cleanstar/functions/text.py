@@ -20,4 +20,4 @@ def is_white_space_blank(text: Column) -> Column:
 
 def null_if(condition: Column, value: Column) -> Column:
     """``value``, or null where ``condition`` holds; keeps the value's type."""
-    return F.when(~condition | condition.isNull(), value)
+    return F.when(condition, F.lit(None)).otherwise(value)
