@@ -36,19 +36,23 @@ def _bag(rows):
     return counts
 
 
-@pytest.fixture(scope="module")
-def duck(medium_tables):
+def _duck(folder):
     con = duckdb.connect()
     for name in TABLES:
-        path = os.path.join(medium_tables, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_duckdb_statement(spark, duck, medium_tables, name):
-    ours = getattr(runs, name)(spark, medium_tables)
-    expected = duck.execute(ORACLE_SQL[name]).fetchall()
+def test_query_matches_duckdb_statement(spark, folder, name):
+    ours = getattr(runs, name)(spark, folder)
+    expected = _duck(folder).execute(ORACLE_SQL[name]).fetchall()
     got = [tuple(r) for r in ours.collect()]
     assert len(got) == len(expected)
     assert _bag(got) == _bag(expected)
