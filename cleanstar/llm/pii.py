@@ -77,11 +77,15 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,stop:int,value:string>>")
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches in ``text``: an array of ``start``, ``stop`` (in characters, exclusive) and ``value``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,value:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
 
     def step(done: Column, pair: Column) -> Column:
         begins = done["at"] + pair["gap"]
@@ -98,8 +102,10 @@ def _tagged(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(number).alias("kind"), s["stop"].alias("stop"), s["value"].alias("value")))
 
 
-def _base_spans(kind: str, text: Column) -> Column:
-    return F.filter(_tagged(kind, matches(text, BASE_PATTERNS[kind])), lambda span: _is_valid(kind, span["value"]))
+def _base_spans(kind: str, text: Column, has_digits: Column) -> Column:
+    worth = {"email": text.contains("@"), "ip": has_digits & text.contains("."), "card": has_digits, "phone": text.contains("+")}
+    found = F.when(worth[kind], matches(text, BASE_PATTERNS[kind])).otherwise(_no_spans())
+    return F.filter(_tagged(kind, found), lambda span: _is_valid(kind, span["value"]))
 
 
 FEATURES = (
@@ -191,17 +197,21 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     return spark.range(0, count, 1, 4).select("id", text.alias("text"), label.cast("int").alias("label"))
 
 
-def _proposals(text: Column) -> Column:
-    return F.concat(*[_tagged(kind, matches(text, PROPOSAL_PATTERNS[kind])) for kind in KINDS])
+def _proposals(text: Column, has_digits: Column) -> Column:
+    """Spans of all generators; a text that lacks a format's signs is not searched for it."""
+    written_at = text.rlike(r" (?:at|@) ?[A-Za-z0-9-]+(?: [(]?dot|\.[A-Za-z]| ?[\[({])") | text.rlike(r"[\[({](?:at|AT)[\])}]")
+    worth = {"email": written_at, "ip": has_digits & text.rlike("[.:]"), "card": has_digits, "phone": has_digits}
+    return F.concat(*[_tagged(kind, F.when(worth[kind], matches(text, PROPOSAL_PATTERNS[kind])).otherwise(_no_spans())) for kind in KINDS])
 
 
 def train_span_model(spark: SparkSession, count: int = EXAMPLES) -> SpanModel:
     """Train the trees on made-up examples and calibrate a threshold for each kind.
 
-    A fifth of the examples is held out. A threshold is the least score from which on
-    held-out proposals of that kind are right in ``PRECISION`` of all cases.
+    A fifth of the examples is held out. A threshold is the least score, one half or more,
+    from which on held-out proposals of that kind are right in ``PRECISION`` of all cases.
     """
-    spans = made_up_examples(spark, count).select("id", "label", "text", F.explode(_proposals(F.col("text"))).alias("span"))
+    texts = made_up_examples(spark, count).cache()
+    spans = texts.select("id", "label", "text", F.explode(_proposals(F.col("text"), F.lit(True))).alias("span"))
     rows = spans.select("id", "label", *[c.alias(n) for n, c in _features(F.col("span"), F.col("text")).items()])
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).cache()
     held_out = F.col("id") % 5 == 0
@@ -209,16 +219,17 @@ def train_span_model(spark: SparkSession, count: int = EXAMPLES) -> SpanModel:
 
     judged = trees.transform(rows.where(held_out)).select("kind", "label", vector_to_array("probability")[1].alias("score"))
     thresholds = dict.fromkeys(KINDS, 2.0)  # above any score: nothing of that kind is added
-    for kind, number in zip(KINDS, range(len(KINDS)), strict=True):
-        # At most one row for each held-out example and proposal.
-        scored = sorted((r["score"], r["label"]) for r in judged.where(F.col("kind") == number).collect())
-        right = sum(label for _, label in scored)
-        for place, (score, label) in enumerate(scored):
-            if right >= PRECISION * (len(scored) - place) and right:
-                thresholds[kind] = score - 1e-9
+    # At most one row for each held-out example and proposal.
+    labels = judged.collect()
+    for number, kind in enumerate(KINDS):
+        scored = [(r["score"], r["label"]) for r in labels if r["kind"] == number]
+        for least in sorted({score for score, _ in scored if score >= 0.5}):
+            selected = [label for score, label in scored if score >= least]
+            if sum(selected) >= PRECISION * len(selected):
+                thresholds[kind] = least - 1e-9
                 break
-            right -= label
     rows.unpersist()
+    texts.unpersist()
 
     roots = [(weight, _tree(tree._call_java("rootNode"))) for weight, tree in zip(trees.treeWeights, trees.trees, strict=True)]
 
@@ -249,7 +260,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     with the names of the new ones are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    base = [_base_spans(kind, text) for kind in KINDS]
+    digits = F.col("__digits")
+    base = [_base_spans(kind, text, digits) for kind in KINDS]
 
     def selected(span: Column) -> Column:
         least = reduce(lambda rest, k: F.when(span["kind"] == KINDS.index(k), model.thresholds[k]).otherwise(rest), KINDS, F.lit(2.0))
@@ -259,7 +271,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         return (a["start"] < b["stop"]) & (b["start"] < a["stop"])
 
     kept = docs.drop("base_spans", "all_spans")
-    found = kept.select("*", F.array_sort(F.concat(*base)).alias("base_spans"), _proposals(text).alias("__proposed"))
+    marked = kept.withColumn("__digits", text.rlike("[0-9]"))
+    found = marked.select("*", F.array_sort(F.concat(*base)).alias("base_spans"), _proposals(text, digits).alias("__proposed"))
     free = F.filter("__proposed", lambda p: ~F.exists("base_spans", lambda b: overlaps(p, b)))
     chosen = found.withColumn("__free", free).withColumn("__chosen", F.array_sort(F.filter("__free", selected)))
     first = F.filter("__chosen", lambda p: ~F.exists("__chosen", lambda o: overlaps(p, o) & (F.struct(o["start"], o["kind"]) < F.struct(p["start"], p["kind"]))))
