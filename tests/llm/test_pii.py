@@ -71,7 +71,7 @@ def test_model_adds_what_plain_formats_miss(documents, model):
     rows = pii.find_personal_data(documents(ODD_TEXTS), model).select("doc_id", pii.spans_as_text("all_spans").alias("spans")).collect()
     spans = {r.doc_id: r.spans.split(",") for r in rows}
     assert spans[6] == ["phone:0:17", "card:18:34"]
-    assert spans[8] == ["email:0:25"]
+    assert spans[8] == ["email:0:26"]
     assert spans[2] == [""]
 
 
