@@ -27,7 +27,7 @@ URL_RULES = (
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name, spread=False)
+    return read_table(spark, folder, name)
 
 
 def _train_labels(spark: SparkSession, folder: str) -> DataFrame:

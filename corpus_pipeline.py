@@ -17,7 +17,7 @@ from cleanstar.sources.tables import fresh_root, read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    weights = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels", spread=False))
+    weights = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.score_quality(docs, weights, "__score").where(F.col("__score") >= runs.GOOD_SCORE).drop("__score")
 
 
@@ -48,7 +48,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
     folder = fresh_root(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents", spread=False)
+    docs = read_table(spark, sf_dir, "documents")
     for place, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{place}")
         docs = spark.read.parquet(f"{folder}/{place}")
