@@ -86,15 +86,21 @@ def lenient_double(text: Column) -> Column:
 def lenient_integer(text: Column, target: str = "bigint") -> Column:
     """A decimal number truncated toward zero; out of range, inf and nan are null.
 
-    The value goes through a wide decimal rather than a double, so long digit
-    strings keep every digit.
+    The digits before the point are read as they stand, so nothing is rounded; only
+    exponent notation goes through a wide decimal.
     """
     trimmed = trim_white_space(text.cast("string"))
     low, high = _INTEGER_RANGES[target]
-    as_decimal = F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("decimal(38,6)"))
-    truncated = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
-    exact = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
-    whole = F.coalesce(exact, F.when(truncated.between(low, high), truncated.cast("bigint")))
+    number = F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed)
+    digits = F.regexp_extract(number, r"^([+-]?[0-9]*)(?:\.[0-9]*)?$", 1)
+    scaled = number.try_cast("decimal(38,18)")
+    truncated = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
+    with_exponent = F.when(truncated.between(low, high), truncated.cast("bigint"))
+    whole = (
+        F.when(number.rlike("[eE]"), with_exponent)
+        .when(digits.rlike("[0-9]"), digits.try_cast("bigint"))
+        .when(number.isNotNull(), F.lit(0).cast("bigint"))
+    )
     return F.when(whole.between(low, high), whole.cast(target))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanstar.clock import RunClock
-from cleanstar.functions import dates
+from cleanstar.functions import dates, numbers
 from cleanstar.operators import cleaning
 from cleanstar.plans.profiles import BIRTH_COLUMN, FILE_PROFILE, YEAR_COLUMN, CleaningProfile
 
@@ -102,8 +102,10 @@ def clean_with_audit(
         year = F.col("_year")
         in_range = year.between(cleaning.MIN_YEAR, clock.year)
         cleaned[YEAR_COLUMN] = F.when(in_range, year)
-        events.append(F.when(year.isNotNull() & ~in_range, _event(YEAR_COLUMN, "year_out_of_range", raw)))
-        events.append(F.when(raw.isNotNull() & year.isNull(), _event(YEAR_COLUMN, "year_invalid", raw)))
+        # A number too large for an integer is out of range, not invalid.
+        is_number = year.isNotNull() | numbers.is_number_text(raw)
+        events.append(F.when(is_number & ~F.coalesce(in_range, F.lit(False)), _event(YEAR_COLUMN, "year_out_of_range", raw)))
+        events.append(F.when(raw.isNotNull() & ~is_number, _event(YEAR_COLUMN, "year_invalid", raw)))
 
     if BIRTH_COLUMN in fields:
         days = F.col("_age_days")
@@ -118,8 +120,10 @@ def clean_with_audit(
         raw = F.col(rule.column)
         value = F.col(f"_num_{rule.column}")
         cleaned[rule.column] = cleaning.apply_sign_rule(value, rule, profile.lenient)
-        events.append(F.when(value < 0, _event(rule.column, "negative_removed", raw)))
-        events.append(F.when(raw.isNotNull() & value.isNull(), _event(rule.column, "numeric_invalid", raw)))
+        too_large = value.isNull() & numbers.is_number_text(raw)
+        below_zero = (value < 0) | (too_large & numbers.trim_white_space(raw.cast("string")).startswith("-"))
+        events.append(F.when(below_zero, _event(rule.column, "negative_removed", raw)))
+        events.append(F.when(raw.isNotNull() & value.isNull() & ~too_large, _event(rule.column, "numeric_invalid", raw)))
 
     projected = step.select(
         *[cleaned.get(name, F.col(name)).alias(name) for name in df.columns],

@@ -1,24 +1,20 @@
 """Incremental cleaning: clean only the policy rows that landed since the last run.
 
-State lives in the same :class:`~cleanstar.sources.tables.TableStore` as the
-high-quality table:
-
-* the high-quality table is a set of committed parts, one per run, each tagged
-  with the landing-time range it covers;
-* a small bound table records, per finished run, the inclusive upper bound of
-  ``Ingest_ts`` it processed.
-
-A run reads rows with ``previous bound < Ingest_ts <= until`` (the filter reaches
-the Parquet scan), cleans them with the table profile, appends them as a new
-part, and only then records ``until``. If a run stops after appending but
-before recording, the rerun finds the part with the same range tag already
-committed and does not append it again.
+The high-quality table is a set of committed parts in a
+:class:`~cleanstar.sources.tables.TableStore`, one for each run. A part's tag names the
+inclusive upper bound of ``Ingest_ts`` that it was cleaned up to, so the rows and the
+bound are committed together.
+
+A run reads rows with ``previous bound < Ingest_ts <= until`` (the filter reaches the
+Parquet scan), cleans them with the table profile and appends them as a new part. A
+run that stops leaves either nothing or a whole part, and the next one goes on from
+there, whatever its clock and its ``until`` are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +24,24 @@ from cleanstar.functions.identity import IdentityKeying
 from cleanstar.plans import jobs
 from cleanstar.sources.tables import TableStore
 
-BOUND_TABLE = "motor_policies_high_quality_bounds"
 LANDING_COLUMN = "Ingest_ts"
+_EPOCH = dt.datetime(1970, 1, 1)
+_TAG = re.compile(r"-until(-?[0-9]+)$")
 
 
 def _ntz_literal(value: dt.datetime):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def processed_bound(store: TableStore) -> dt.datetime | None:
+def processed_bound(store: TableStore, target_table: str = jobs.HIGH_QUALITY_TABLE) -> dt.datetime | None:
     """The latest landing time already processed, or None before the first run."""
-    bounds = store.read_all_versions(BOUND_TABLE)
-    if bounds is None:
-        return None
-    return bounds.agg(F.max("until").alias("until")).first()["until"]
+    tags = map(_TAG.search, store.committed_versions(target_table))
+    bounds = [int(tag[1]) for tag in tags if tag]
+    return _EPOCH + dt.timedelta(microseconds=max(bounds)) if bounds else None
 
 
-def _range_tag(lower: dt.datetime | None, until: dt.datetime, clock: RunClock) -> str:
-    material = f"{lower}|{until}|{clock.stamp_text}"
-    return "r" + hashlib.sha256(material.encode()).hexdigest()[:15]
+def _tag(until: dt.datetime) -> str:
+    return f"until{(until - _EPOCH) // dt.timedelta(microseconds=1)}"
 
 
 def clean_new_rows(
@@ -59,25 +54,15 @@ def clean_new_rows(
     target_table: str = jobs.HIGH_QUALITY_TABLE,
 ) -> DataFrame:
     """Clean and append rows landed in ``(previous bound, until]``; return the appended rows."""
-    lower = processed_bound(store)
+    lower = processed_bound(store, target_table)
     if lower is not None and until <= lower:
         return store.spark.createDataFrame([], jobs.clean_table(jobs.enrich(raw, name_pool, keying), clock).schema)
-    tag = _range_tag(lower, until, clock)
-    if not store.committed_tag(target_table, tag):
-        landed = F.col(LANDING_COLUMN) <= _ntz_literal(until)
-        if lower is not None:
-            landed = landed & (F.col(LANDING_COLUMN) > _ntz_literal(lower))
-        new_rows = raw.where(landed)
-        store.write(target_table, jobs.clean_table(jobs.enrich(new_rows, name_pool, keying), clock), tag=tag)
-    spark = store.spark
-    store.write(
-        BOUND_TABLE,
-        spark.createDataFrame([(until.strftime("%Y-%m-%d %H:%M:%S.%f"),)], "until string").select(
-            F.col("until").cast("timestamp_ntz").alias("until")
-        ),
-        tag=tag,
-    )
-    return store.read(target_table, tag=tag)
+    landed = F.col(LANDING_COLUMN) <= _ntz_literal(until)
+    if lower is not None:
+        landed = landed & (F.col(LANDING_COLUMN) > _ntz_literal(lower))
+    cleaned = jobs.clean_table(jobs.enrich(raw.where(landed), name_pool, keying), clock)
+    store.write(target_table, cleaned, tag=_tag(until))
+    return store.read(target_table, tag=_tag(until))
 
 
 def high_quality_rows(store: TableStore, target_table: str = jobs.HIGH_QUALITY_TABLE) -> DataFrame | None:

@@ -220,6 +220,6 @@ def run_csv_cleaning(
     quarantined = store.write(CSV_QUARANTINE_TABLE, work.parsed.quarantined)
     audit_rows = store.write(CSV_AUDIT_TABLE, staged.audit())
     written = csv_files.write_csv_folder(staged.cleaned(name_pool, keying), csv_folder)
-    report = {"rows_read": staged_rows, "rows_written": written, "audit_rows": audit_rows, "quarantined": quarantined}
+    report = {"rows_read": staged_rows + quarantined, "rows_written": written, "audit_rows": audit_rows, "quarantined": quarantined}
     log.info("policy CSV cleaning: %s", report)
     return report

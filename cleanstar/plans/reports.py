@@ -253,10 +253,9 @@ def plate_collisions(identity_map: DataFrame) -> DataFrame:
 
 
 def audit_reason_summary(audit_rows: DataFrame) -> DataFrame:
-    return audit_rows.groupBy("column_name", "reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count_distinct("file_name", "line_no").cast("bigint").alias("lines"),
-    )
+    """Events and lines by column and reason; a line has one event of a kind at most."""
+    events = audit_rows.groupBy("column_name", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
+    return events.withColumn("lines", F.col("events"))
 
 
 def string_columns(df: DataFrame) -> list[str]:

@@ -6,9 +6,8 @@ tables it needs from ``tables_dir`` (``motor_policies``, ``name_pool``,
 under a new folder in the cluster's shared work folder (``spark.checkpoint.dir``)
 and return what they wrote, read back.
 
-The run clock defaults to :data:`REPORTING_AS_OF`, a fixed instant, so that the
-outputs of these ready-made runs are reproducible; pass ``as_of=None`` to run
-with the current time, or any other instant.
+The run clock defaults to the current time; pass ``as_of`` to fix the instant that
+stamps, ages and years refer to.
 """
 
 from __future__ import annotations
@@ -24,26 +23,19 @@ from cleanstar.operators import checks, cleaning, identity, lineage, privacy, wa
 from cleanstar.plans import jobs, profiles, reports
 from cleanstar.sources import csv_files
 from cleanstar.sources.csv_lines import parse_csv_lines
-from cleanstar.sources.tables import TableStore, fresh_root, read_table
+from cleanstar.sources.tables import TableStore, fresh_root, read_table, snapshot_key
 
 RAW = "motor_policies"
 NAME_POOL = "name_pool"
 CSV_LINES = "policy_csv_lines"
 
-REPORTING_AS_OF = dt.datetime(2025, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
-_DEFAULT = object()
-
-
-def _clock(as_of) -> RunClock:
-    return RunClock.of(REPORTING_AS_OF if as_of is _DEFAULT else as_of)
-
-
 def _keying(seed: int, locale: str) -> IdentityKeying:
     return IdentityKeying(seed=seed, locale=locale)
 
 
-def raw_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RAW)
+def raw_policies(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The raw table; ``spread`` it to clean a table of very few splits on all cores."""
+    return read_table(spark, tables_dir, RAW, spread)
 
 
 def _name_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +43,7 @@ def _name_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CSV_LINES)
+    return read_table(spark, tables_dir, CSV_LINES, spread=True)
 
 
 def _raw_columns(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -66,27 +58,29 @@ def _date_columns(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def enriched_policies(spark, tables_dir, seed=42, locale="en_US") -> DataFrame:
-    return jobs.enrich(raw_policies(spark, tables_dir), _name_pool(spark, tables_dir), _keying(seed, locale))
+    return jobs.enrich(raw_policies(spark, tables_dir, spread=True), _name_pool(spark, tables_dir), _keying(seed, locale))
 
 
-def cleaned_policies(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
-    return jobs.clean_table(enriched_policies(spark, tables_dir, seed, locale), _clock(as_of))
+def cleaned_policies(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
+    return jobs.clean_table(enriched_policies(spark, tables_dir, seed, locale), RunClock.of(as_of))
 
 
-def fact_rows(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", guard=False) -> DataFrame:
+def fact_rows(spark, tables_dir, as_of=None, seed=42, locale="en_US", guard=False) -> DataFrame:
+    as_of = RunClock.of(as_of)
     cleaned = cleaned_policies(spark, tables_dir, as_of, seed, locale)
-    return warehouse.build_table(cleaned, warehouse.FACT_POLICY_ACTIVITY, _clock(as_of), guard=guard)
+    return warehouse.build_table(cleaned, warehouse.FACT_POLICY_ACTIVITY, as_of, guard=guard)
 
 
-def dimension_rows(spark, tables_dir, spec, as_of=_DEFAULT, seed=42, locale="en_US", guard=False) -> DataFrame:
+def dimension_rows(spark, tables_dir, spec, as_of=None, seed=42, locale="en_US", guard=False) -> DataFrame:
+    as_of = RunClock.of(as_of)
     cleaned = cleaned_policies(spark, tables_dir, as_of, seed, locale)
-    return warehouse.build_table(cleaned, spec, _clock(as_of), guard=guard)
+    return warehouse.build_table(cleaned, spec, as_of, guard=guard)
 
 
-def _csv_cleaning(spark, tables_dir, as_of=_DEFAULT) -> jobs.CsvCleaning:
+def _csv_cleaning(spark, tables_dir, as_of=None) -> jobs.CsvCleaning:
     lines = _csv_lines(spark, tables_dir)
-    file_count = lines.select("file_name").distinct().count()
-    return jobs.clean_csv_lines(lines, _clock(as_of), file_count=file_count)
+    file_count = lines.where("line_no = 1").count()
+    return jobs.clean_csv_lines(lines, RunClock.of(as_of), file_count=file_count)
 
 
 # --- raw-table checks and summaries ----------------------------------------
@@ -142,47 +136,47 @@ def clean_numbers_table_profile(spark, tables_dir) -> DataFrame:
     return profiles.clean_numbers(raw_policies(spark, tables_dir), profiles.TABLE_PROFILE)
 
 
-def check_year_matriculation(spark, tables_dir, as_of=_DEFAULT) -> DataFrame:
-    return profiles.check_year(raw_policies(spark, tables_dir), profiles.TABLE_PROFILE, _clock(as_of))
+def check_year_matriculation(spark, tables_dir, as_of=None) -> DataFrame:
+    return profiles.check_year(raw_policies(spark, tables_dir), profiles.TABLE_PROFILE, RunClock.of(as_of))
 
 
-def check_birth_date_age(spark, tables_dir, as_of=_DEFAULT) -> DataFrame:
+def check_birth_date_age(spark, tables_dir, as_of=None) -> DataFrame:
     standardized = standardize_dates_table_profile(spark, tables_dir)
-    return profiles.check_birth_age(standardized, _clock(as_of))
+    return profiles.check_birth_age(standardized, RunClock.of(as_of))
 
 
 def null_zero_and_blank_placeholders(spark, tables_dir) -> DataFrame:
     return profiles.null_placeholders(clean_numbers_table_profile(spark, tables_dir))
 
 
-def stamp_policy_lineage(spark, tables_dir, as_of=_DEFAULT) -> DataFrame:
-    return lineage.stamp_run(standardize_dates_table_profile(spark, tables_dir), _clock(as_of))
+def stamp_policy_lineage(spark, tables_dir, as_of=None) -> DataFrame:
+    return lineage.stamp_run(standardize_dates_table_profile(spark, tables_dir), RunClock.of(as_of))
 
 
-def clean_policies_file_profile(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def clean_policies_file_profile(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     raw = raw_policies(spark, tables_dir)
-    return jobs.clean_file_with_identity(raw, _name_pool(spark, tables_dir), _clock(as_of), _keying(seed, locale))
+    return jobs.clean_file_with_identity(raw, _name_pool(spark, tables_dir), RunClock.of(as_of), _keying(seed, locale))
 
 
-def cleaning_null_profile(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
-    pool, clock, keying = _name_pool(spark, tables_dir), _clock(as_of), _keying(seed, locale)
+def cleaning_null_profile(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
+    pool, clock, keying = _name_pool(spark, tables_dir), RunClock.of(as_of), _keying(seed, locale)
     return reports.cleaning_null_profile(
         raw_policies(spark, tables_dir), lambda df: jobs.clean_table(jobs.enrich(df, pool, keying), clock)
     )
 
 
-def profile_difference_report(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def profile_difference_report(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     columns = _raw_columns(spark, tables_dir)
     return reports.profile_difference_report(
-        enriched_policies(spark, tables_dir, seed, locale), _clock(as_of), columns
+        enriched_policies(spark, tables_dir, seed, locale), RunClock.of(as_of), columns
     )
 
 
-def warehouse_cast_violations(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def warehouse_cast_violations(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return warehouse.cast_violations(cleaned_policies(spark, tables_dir, as_of, seed, locale))
 
 
-def premium_by_renewal_year(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def premium_by_renewal_year(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return reports.premium_by_renewal_year(cleaned_policies(spark, tables_dir, as_of, seed, locale))
 
 
@@ -208,7 +202,7 @@ def mask_policy_pii(
     salt: str,
     hash_columns=("LicensePlateNumber",),
     drop_columns=("SSN",),
-    as_of=_DEFAULT,
+    as_of=None,
     seed=42,
     locale="en_US",
 ) -> DataFrame:
@@ -233,14 +227,14 @@ def maintain_identity_map(spark, tables_dir, batches=3, seed=42, locale="en_US",
 
 def enrich_policies_with_identity(spark, tables_dir, seed=42, locale="en_US", root=None) -> DataFrame:
     store = TableStore(spark, root or fresh_root(spark, "enrich"))
-    jobs.run_enrich(store, raw_policies(spark, tables_dir), _name_pool(spark, tables_dir), _keying(seed, locale))
+    jobs.run_enrich(store, raw_policies(spark, tables_dir, spread=True), _name_pool(spark, tables_dir), _keying(seed, locale))
     return store.read(jobs.ENRICHED_TABLE)
 
 
-def clean_policies_table_profile(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def clean_policies_table_profile(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     store = TableStore(spark, root or fresh_root(spark, "clean"))
-    jobs.run_enrich(store, raw_policies(spark, tables_dir), _name_pool(spark, tables_dir), _keying(seed, locale))
-    jobs.run_clean(store, _clock(as_of))
+    jobs.run_enrich(store, raw_policies(spark, tables_dir, spread=True), _name_pool(spark, tables_dir), _keying(seed, locale))
+    jobs.run_clean(store, RunClock.of(as_of))
     return store.read(jobs.HIGH_QUALITY_TABLE)
 
 
@@ -248,30 +242,30 @@ def _load(spark, tables_dir, as_of, seed, locale, root, names) -> tuple[TableSto
     store = TableStore(spark, root or fresh_root(spark, "warehouse"))
     results = jobs.run_refresh(
         store,
-        raw_policies(spark, tables_dir),
+        raw_policies(spark, tables_dir, spread=True),
         _name_pool(spark, tables_dir),
-        _clock(as_of),
+        RunClock.of(as_of),
         _keying(seed, locale),
-        run_key=tables_dir,
+        run_key=f"{tables_dir}/{snapshot_key(spark, [f'{tables_dir}/{name}.parquet' for name in (RAW, NAME_POOL)])}",
     )
     return store, results
 
 
-def refresh_policy_warehouse(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def refresh_policy_warehouse(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     """Enrich, clean and load; rerunning with the same ``root`` resumes where a stop left off."""
     _, results = _load(spark, tables_dir, as_of, seed, locale, root, None)
     return jobs.results_frame(spark, results, {s.name for s in warehouse.WAREHOUSE_TABLES})
 
 
-def load_policy_warehouse(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def load_policy_warehouse(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    as_of = RunClock.of(as_of)
     store = TableStore(spark, root or fresh_root(spark, "load"))
-    clock = _clock(as_of)
     store.write(jobs.HIGH_QUALITY_TABLE, cleaned_policies(spark, tables_dir, as_of, seed, locale))
-    results = jobs.run_load_warehouse(store, clock)
+    results = jobs.run_load_warehouse(store, as_of)
     return jobs.results_frame(spark, results)
 
 
-def policy_row_counts(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def policy_row_counts(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     """Row counts of every stage of one refresh run, for reconciliation."""
     _, results = _load(spark, tables_dir, as_of, seed, locale, root, None)
     counts = {r.table: r for r in results}
@@ -288,21 +282,22 @@ def policy_row_counts(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US"
 
 
 def _written_table(spark, tables_dir, spec, as_of, seed, locale, root) -> DataFrame:
+    as_of = RunClock.of(as_of)
     store = TableStore(spark, root or fresh_root(spark, spec.name))
-    rows = warehouse.build_table(cleaned_policies(spark, tables_dir, as_of, seed, locale), spec, _clock(as_of))
+    rows = warehouse.build_table(cleaned_policies(spark, tables_dir, as_of, seed, locale), spec, as_of)
     store.write(spec.name, rows, partition_by=spec.partition_by)
     return store.read(spec.name).select(*[c.name for c in spec.columns])
 
 
-def build_dim_customer(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def build_dim_customer(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     return _written_table(spark, tables_dir, warehouse.DIM_CUSTOMER, as_of, seed, locale, root)
 
 
-def build_dim_vehicle(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def build_dim_vehicle(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     return _written_table(spark, tables_dir, warehouse.DIM_VEHICLE, as_of, seed, locale, root)
 
 
-def build_fact_policy_activity(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def build_fact_policy_activity(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     return _written_table(spark, tables_dir, warehouse.FACT_POLICY_ACTIVITY, as_of, seed, locale, root)
 
 
@@ -311,7 +306,7 @@ def fact_rows_for_start_range(
     tables_dir,
     start_from=dt.date(2015, 1, 1),
     start_to=dt.date(2015, 3, 31),
-    as_of=_DEFAULT,
+    as_of=None,
     seed=42,
     locale="en_US",
     root=None,
@@ -321,7 +316,7 @@ def fact_rows_for_start_range(
     return fact.where(F.col("Date_start_contract").between(F.lit(start_from), F.lit(start_to)))
 
 
-def validate_fact_not_null(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def validate_fact_not_null(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     """Null counts of the fact's NOT NULL columns; raises when any is above zero."""
     fact = fact_rows(spark, tables_dir, as_of, seed, locale, guard=False)
     counts = checks.null_counts(fact, warehouse.FACT_POLICY_ACTIVITY.not_null_columns)
@@ -329,7 +324,7 @@ def validate_fact_not_null(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="e
     return counts
 
 
-def export_clean_policies_csv(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", folder=None) -> DataFrame:
+def export_clean_policies_csv(spark, tables_dir, as_of=None, seed=42, locale="en_US", folder=None) -> DataFrame:
     cleaned = cleaned_policies(spark, tables_dir, as_of, seed, locale)
     target = folder or fresh_root(spark, "policies-csv")
     csv_files.write_csv_folder(cleaned, target)
@@ -339,37 +334,37 @@ def export_clean_policies_csv(spark, tables_dir, as_of=_DEFAULT, seed=42, locale
 # --- reports over the warehouse tables ----------------------------------------
 
 
-def fact_rows_per_partition(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def fact_rows_per_partition(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return reports.rows_per_value(fact_rows(spark, tables_dir, as_of, seed, locale), "Date_start_contract")
 
 
-def claims_by_contract_month(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def claims_by_contract_month(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return reports.claims_by_contract_month(fact_rows(spark, tables_dir, as_of, seed, locale))
 
 
-def lapse_rate_by_channel(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def lapse_rate_by_channel(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return reports.lapse_rate_by_channel(fact_rows(spark, tables_dir, as_of, seed, locale))
 
 
-def claims_frequency_by_risk_type(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def claims_frequency_by_risk_type(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return reports.claims_frequency_by_risk_type(fact_rows(spark, tables_dir, as_of, seed, locale))
 
 
-def premium_quantiles_by_risk_type(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def premium_quantiles_by_risk_type(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     return reports.premium_quantiles_by_risk_type(fact_rows(spark, tables_dir, as_of, seed, locale))
 
 
-def customers_with_conflicting_attributes(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def customers_with_conflicting_attributes(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
     dim = dimension_rows(spark, tables_dir, warehouse.DIM_CUSTOMER, as_of, seed, locale)
     return reports.customers_with_conflicting_attributes(dim)
 
 
-def fact_dimension_fanout(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US") -> DataFrame:
+def fact_dimension_fanout(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
+    as_of = RunClock.of(as_of)
     cleaned = cleaned_policies(spark, tables_dir, as_of, seed, locale)
-    clock = _clock(as_of)
-    fact = warehouse.build_table(cleaned, warehouse.FACT_POLICY_ACTIVITY, clock, guard=False)
-    customers = warehouse.build_table(cleaned, warehouse.DIM_CUSTOMER, clock, guard=False)
-    vehicles = warehouse.build_table(cleaned, warehouse.DIM_VEHICLE, clock, guard=False)
+    fact = warehouse.build_table(cleaned, warehouse.FACT_POLICY_ACTIVITY, as_of, guard=False)
+    customers = warehouse.build_table(cleaned, warehouse.DIM_CUSTOMER, as_of, guard=False)
+    vehicles = warehouse.build_table(cleaned, warehouse.DIM_VEHICLE, as_of, guard=False)
     return reports.fanout(fact, customers, "customer_id", "dim_customer").unionByName(
         reports.fanout(fact, vehicles, "vehicle_id", "dim_vehicle")
     )
@@ -380,19 +375,19 @@ def fact_dimension_fanout(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en
 
 def ingest_policy_csv_files(spark, tables_dir) -> DataFrame:
     lines = _csv_lines(spark, tables_dir)
-    return parse_csv_lines(lines, file_count=lines.select("file_name").distinct().count()).accepted
+    return parse_csv_lines(lines, file_count=lines.where("line_no = 1").count()).accepted
 
 
 def quarantined_csv_lines(spark, tables_dir) -> DataFrame:
     lines = _csv_lines(spark, tables_dir)
-    return parse_csv_lines(lines, file_count=lines.select("file_name").distinct().count()).quarantined
+    return parse_csv_lines(lines, file_count=lines.where("line_no = 1").count()).quarantined
 
 
 def csv_file_summary(spark, tables_dir) -> DataFrame:
     from cleanstar.sources.csv_lines import file_summary
 
     lines = _csv_lines(spark, tables_dir)
-    parsed = parse_csv_lines(lines, file_count=lines.select("file_name").distinct().count())
+    parsed = parse_csv_lines(lines, file_count=lines.where("line_no = 1").count())
     return file_summary(lines, parsed)
 
 
@@ -406,23 +401,23 @@ def clean_numbers_file_profile(spark, tables_dir) -> DataFrame:
     return cleaning.clean_numbers(accepted, profiles.FILE_NUMERIC_RULES, lenient=True)
 
 
-def audit_policy_csv_changes(spark, tables_dir, as_of=_DEFAULT) -> DataFrame:
+def audit_policy_csv_changes(spark, tables_dir, as_of=None) -> DataFrame:
     return _csv_cleaning(spark, tables_dir, as_of).audit()
 
 
-def audit_reason_summary(spark, tables_dir, as_of=_DEFAULT) -> DataFrame:
+def audit_reason_summary(spark, tables_dir, as_of=None) -> DataFrame:
     return reports.audit_reason_summary(audit_policy_csv_changes(spark, tables_dir, as_of))
 
 
-def clean_policy_csv_file_profile(spark, tables_dir, as_of=_DEFAULT, seed=42, locale="en_US", root=None) -> DataFrame:
+def clean_policy_csv_file_profile(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
     """Run the CSV job (cleaned CSV folder, audit and quarantine tables); return the cleaned rows."""
     root = root or fresh_root(spark, "policy-csv")
     store = TableStore(spark, root)
     lines = _csv_lines(spark, tables_dir)
-    file_count = lines.select("file_name").distinct().count()
+    file_count = lines.where("line_no = 1").count()
     folder = f"{root}/cleaned_csv"
     jobs.run_csv_cleaning(
-        store, lines, _name_pool(spark, tables_dir), _clock(as_of), folder, _keying(seed, locale), file_count
+        store, lines, _name_pool(spark, tables_dir), RunClock.of(as_of), folder, _keying(seed, locale), file_count
     )
     staged = jobs.CsvCleaning(parsed=None, with_events=store.read(jobs.CSV_STAGED_TABLE))
     return staged.cleaned(_name_pool(spark, tables_dir), _keying(seed, locale))
@@ -451,7 +446,7 @@ def landing_cut_points(spark, raw: DataFrame, runs: int, column: str = "Ingest_t
 
 
 def clean_new_policy_rows(
-    spark, tables_dir, runs=3, as_of=_DEFAULT, seed=42, locale="en_US", root=None
+    spark, tables_dir, runs=3, as_of=None, seed=42, locale="en_US", root=None
 ) -> DataFrame:
     """Run the incremental cleaning ``runs`` times with rising bounds; return all appended rows."""
     from cleanstar.plans import incremental
@@ -459,7 +454,7 @@ def clean_new_policy_rows(
     store = TableStore(spark, root or fresh_root(spark, "incremental"))
     raw = raw_policies(spark, tables_dir)
     pool = _name_pool(spark, tables_dir)
-    clock, keying = _clock(as_of), _keying(seed, locale)
+    clock, keying = RunClock.of(as_of), _keying(seed, locale)
     for until in landing_cut_points(spark, raw, runs):
         incremental.clean_new_rows(store, raw, pool, clock, until, keying)
     return incremental.high_quality_rows(store)

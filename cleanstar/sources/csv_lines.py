@@ -116,6 +116,7 @@ def parse_csv_lines(
 ) -> ParsedLines:
     """Split data lines into one text column per name in ``columns``, by each file's header.
 
+    A column that a file's header lacks is null in that file's rows.
     Empty lines (after one trailing carriage return is dropped) are skipped. A data
     line whose field count differs from its header's, or that ends inside an open
     quote, is quarantined with its stored text, field count (null for an open
@@ -145,7 +146,7 @@ def parse_csv_lines(
             "file_name",
             "line_no",
             *[
-                F.try_element_at(values, F.array_position(F.col("header"), name).cast("int")).alias(name)
+                F.get(values, F.array_position(F.col("header"), name).cast("int") - 1).alias(name)
                 for name in columns
             ],
         )

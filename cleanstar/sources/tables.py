@@ -11,6 +11,7 @@ are kept; pruning them is left to the storage retention policy.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import time
@@ -26,19 +27,19 @@ log = logging.getLogger(__name__)
 _COMMIT_MARKER = "_SUCCESS"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read the input table ``name`` from ``folder``.
 
-    With ``spread``, when the scan yields fewer splits than the cluster has task
-    slots (a small table, or one stored as a single row group), rows are spread
-    round-robin over that many partitions so that per-row cleaning uses every
-    core. A large table already scans in many splits and is read as is.
+    With ``spread``, a table that scans in less than a quarter as many splits as the
+    cluster has task slots (one stored as a single row group, say) is dealt round-robin
+    to all slots, so that costly work on each row uses every core. Any other table is
+    read as it is, and nothing is shuffled.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if not spread:
         return df
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if 4 * df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
@@ -79,35 +80,28 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path_cls(path)))
 
+    def files(self, path: str) -> list[tuple[str, int, int]]:
+        """Name, size and time of change of every file below ``path``."""
+        found, listed = [], self._fs.listFiles(self._path_cls(path), True)
+        while listed.hasNext():
+            status = listed.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return found
+
     def children(self, path: str) -> list[str]:
         p = self._path_cls(path)
         if not self._fs.exists(p):
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
 
-    def write_text(self, path: str, text: str) -> None:
-        stream = self._fs.create(self._path_cls(path), True)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
 
-    def read_text(self, path: str) -> str | None:
-        p = self._path_cls(path)
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        try:
-            chunks = []
-            buffer = bytearray(4096)
-            while True:
-                n = stream.read(buffer)
-                if n <= 0:
-                    break
-                chunks.append(bytes(buffer[:n]))
-            return b"".join(chunks).decode("utf-8")
-        finally:
-            stream.close()
+def snapshot_key(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short name for the present state of input folders: their files, sizes and times."""
+    found = []
+    for path in paths:
+        files = _FileSystem(spark, path).files(path)
+        found += [f"{path}:{name}:{size}:{changed}" for name, size, changed in sorted(files)]
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:16]
 
 
 class TableStore:
@@ -182,15 +176,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        rows = observation.get["rows"] if observation else None
+        if observation and partition_by:
+            # Tasks before a shuffle may run twice, so the stored rows are counted.
+            rows = self.spark.read.parquet(path).count()
+        else:
+            rows = observation.get["rows"] if observation else None
         log.info("wrote %s rows to table %s (%s)", rows, name, version)
         return rows
-
-    def write_marker(self, name: str, text: str) -> None:
-        self._fs.write_text(f"{self._table_dir(name)}/_state/{uuid.uuid4().hex}.txt", text)
-
-    def state_path(self, name: str) -> str:
-        return f"{self._table_dir(name)}/_state"
-
-    def file_system(self) -> _FileSystem:
-        return self._fs

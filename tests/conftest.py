@@ -1,12 +1,9 @@
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-AS_OF = dt.datetime(2025, 6, 1, 12, 0, 0)
-
 
 @pytest.fixture(scope="session")
 def spark():

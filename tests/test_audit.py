@@ -3,7 +3,7 @@
 from cleanstar.clock import RunClock
 from cleanstar.operators import audit
 from cleanstar.plans import runs
-from conftest import AS_OF
+from run_date import AS_OF
 
 REASONS = {
     "date_standardized", "date_unparsable", "negative_removed", "numeric_invalid",

@@ -7,7 +7,7 @@ from cleanstar.functions.identity import IdentityKeying
 from cleanstar.plans import identity_store, incremental, jobs, runs
 from cleanstar.sources import csv_files
 from cleanstar.sources.tables import TableStore
-from conftest import AS_OF
+from run_date import AS_OF
 
 CLOCK = RunClock.of(AS_OF)
 

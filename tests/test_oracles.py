@@ -1,10 +1,12 @@
 import datetime as dt
 import decimal
+import inspect
 import math
 import os
 
 import duckdb
 import pytest
+from run_date import AS_OF
 
 from cleanstar.plans import runs
 from cleanstar.plans.oracles import ORACLE_SQL
@@ -51,7 +53,8 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_duckdb_statement(spark, folder, name):
-    ours = getattr(runs, name)(spark, folder)
+    query = getattr(runs, name)
+    ours = query(spark, folder, **({"as_of": AS_OF} if "as_of" in inspect.signature(query).parameters else {}))
     expected = _duck(folder).execute(ORACLE_SQL[name]).fetchall()
     got = [tuple(r) for r in ours.collect()]
     assert len(got) == len(expected)

@@ -1,5 +1,5 @@
 from cleanstar.plans import runs
-from conftest import AS_OF
+from run_date import AS_OF
 
 
 def _plan(df):

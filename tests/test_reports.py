@@ -1,7 +1,7 @@
 import datetime as dt
 
 from cleanstar.plans import reports, runs
-from conftest import AS_OF
+from run_date import AS_OF
 
 
 def test_latest_versions_keeps_the_last_correction(spark):

@@ -7,7 +7,7 @@ from cleanstar.operators import cleaning, lineage
 from cleanstar.operators.checks import MissingColumnsError, require_columns
 from cleanstar.plans import profiles, runs
 
-from conftest import AS_OF
+from run_date import AS_OF
 
 CLOCK = RunClock.of(AS_OF)
 

@@ -7,7 +7,7 @@ from cleanstar.clock import RunClock
 from cleanstar.operators import warehouse
 from cleanstar.plans import runs
 from cleanstar.sources.tables import TableStore
-from conftest import AS_OF
+from run_date import AS_OF
 
 CLOCK = RunClock.of(AS_OF)
 
