@@ -14,7 +14,7 @@ equal) and convert afterwards, so their keys are not unique: a customer with two
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +128,13 @@ FACT_POLICY_ACTIVITY = TableSpec(
     partition_by=("Date_start_contract",),
 )
 
+# One row for each licence plate, with the customer who holds it.
+VEHICLE_CURRENT = replace(
+    DIM_VEHICLE,
+    name="vehicle_dimension_current",
+    columns=(DIM_VEHICLE.columns[0], WarehouseColumn("customer_id", "int", "ID"), *DIM_VEHICLE.columns[1:]),
+)
+
 WAREHOUSE_TABLES = (DIM_CUSTOMER, DIM_VEHICLE, FACT_POLICY_ACTIVITY)
 
 

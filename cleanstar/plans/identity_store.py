@@ -12,6 +12,8 @@ stored IDs: both sides hold one row per ID, so no key is hot.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def merge_identity_map(
     return store.write(IDENTITY_MAP_TABLE, new_identities) or 0
 
 
+def identity_drift(
+    stored: DataFrame, name_pool: DataFrame, keying: IdentityKeying = IdentityKeying(), key: str = "ID"
+) -> DataFrame:
+    """Keys whose stored identity is not the one that seed, locale and name lists give now.
+
+    Both identities are returned in full, as ``stored_`` and ``current_`` columns. The
+    present one is computed on the stored row, so nothing is joined by key.
+    """
+    held = stored.select(key, *[F.col(c).alias(f"stored_{c}") for c in IDENTITY_COLUMNS])
+    now = attach_identity(held, name_pool, keying, key).withColumnsRenamed({c: f"current_{c}" for c in IDENTITY_COLUMNS})
+    differs = [~F.col(f"stored_{c}").eqNullSafe(F.col(f"current_{c}")) for c in IDENTITY_COLUMNS]
+    return now.where(reduce(lambda a, b: a | b, differs)).select(
+        key, *[f"{state}_{c}" for state in ("stored", "current") for c in IDENTITY_COLUMNS]
+    )
+
+
 def ingest_time_batches(raw: DataFrame, batches: int, column: str = "Ingest_ts") -> list[DataFrame]:
     """Split a table into ``batches`` consecutive landing-time ranges covering every row.
 

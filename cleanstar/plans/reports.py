@@ -252,6 +252,19 @@ def plate_collisions(identity_map: DataFrame) -> DataFrame:
     )
 
 
+def late_rows(raw: DataFrame, min_days: int) -> DataFrame:
+    """Policy rows that landed ``min_days`` or more after their last renewal, with the delay.
+
+    Rows whose renewal date is missing or unreadable have no known delay and are left out.
+    """
+    start, renewal = (dates.parse_date(F.col(c), dates.TABLE_LAYOUTS) for c in ("Date_start_contract", "Date_last_renewal"))
+    read = raw.select("ID", start.alias("Date_start_contract"), renewal.alias("Date_last_renewal"), "Ingest_ts", "Updated_by")
+    delay = F.datediff(F.col("Ingest_ts").cast("date"), F.col("Date_last_renewal"))
+    return read.withColumn("delay_days", delay).where(F.col("delay_days") >= min_days).select(
+        "ID", "Date_start_contract", "Date_last_renewal", "Ingest_ts", "delay_days", "Updated_by"
+    )
+
+
 def audit_reason_summary(audit_rows: DataFrame) -> DataFrame:
     """Events and lines by column and reason; a line has one event of a kind at most."""
     events = audit_rows.groupBy("column_name", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("events"))

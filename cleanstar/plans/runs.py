@@ -463,3 +463,26 @@ def clean_new_policy_rows(
 def latest_policy_versions(spark, tables_dir) -> DataFrame:
     """Raw policy rows with corrections applied: the latest landed version of each record."""
     return reports.latest_versions(raw_policies(spark, tables_dir))
+
+
+def late_policy_rows(spark, tables_dir, min_days=90) -> DataFrame:
+    """Rows that landed months after their last renewal, for monitoring the feed."""
+    return reports.late_rows(raw_policies(spark, tables_dir), min_days)
+
+
+def vehicle_dimension_current(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    """One row per licence plate with the attributes that landed last.
+
+    Among rows that landed together the greatest wins, attribute by attribute. The plate
+    with the most rows costs no more than others, since every task reduces its own rows
+    first. Casts are checked while the table is written; the old one stays if one fails.
+    """
+    as_of = RunClock.of(as_of)
+    spec = warehouse.VEHICLE_CURRENT
+    landed = raw_policies(spark, tables_dir, spread=True).withColumn("_landed", F.unix_micros(F.col("Ingest_ts").cast("timestamp")))
+    cleaned = jobs.clean_table(jobs.enrich(landed, _name_pool(spark, tables_dir), _keying(seed, locale)), as_of)
+    held = [c.source for c in spec.columns if c.source in cleaned.columns and c.source != "LicensePlateNumber"]
+    latest = cleaned.where("LicensePlateNumber is not null").groupBy("LicensePlateNumber").agg(F.max(F.struct("_landed", *held)).alias("_latest"))
+    store = TableStore(spark, root or fresh_root(spark, spec.name))
+    store.write(spec.name, warehouse.build_table(latest.select("LicensePlateNumber", "_latest.*"), spec, as_of))
+    return store.read(spec.name)
