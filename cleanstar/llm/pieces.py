@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from cleanstar.llm.batches import small_batches, texts_of
 
 SPACE = "▁"
-#: Words of which a task remembers the ids before it starts afresh.
-REMEMBERED_WORDS = 400_000
-_MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+#: Words of which a Python worker remembers the ids before it starts afresh.
+REMEMBERED_WORDS = 1_200_000
+_MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 class PieceEncoder:
@@ -47,6 +47,7 @@ class PieceEncoder:
         self._bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in numbers if model.is_byte(i)}
         plain = [i for i in numbers if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self._ids = {model.id_to_piece(i): i for i in plain}
+        self._packed = {piece: i.to_bytes(4, "little") for piece, i in self._ids.items()}
         self._scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
         self._longest = max(map(len, self._ids))
         self._text = [b""] * len(numbers)
@@ -71,8 +72,9 @@ class PieceEncoder:
     def _merges_to_pair(self, left: str, right: str) -> bool:
         return self._merge([*left, *right]) == ([left, right] if left else [right])
 
-    def _ids_of(self, piece: str) -> list[int]:
-        return [self._ids[piece]] if piece in self._ids else [self._bytes[b] for b in piece.encode()]
+    def _ids_of(self, piece: str) -> bytes:
+        known = self._packed.get(piece)
+        return known or b"".join(self._bytes[b].to_bytes(4, "little") for b in piece.encode())
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words that are new, in one walk through their trie."""
@@ -80,12 +82,13 @@ class PieceEncoder:
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known = {word: self._known[word] for word in new if word in self._known}
         before, last = "", [""]  # last[n]: the last piece of the first n characters
-        for word in sorted(new.difference(self._known)):
+        known, ids, longest, stays_apart = self._known, self._ids, self._longest, self._stays_apart
+        for word in sorted(SPACE + word for word in new.difference(known)):
             del last[len(commonprefix((before, word))) + 1 :]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if (piece in self._ids or start == end - 1) and self._stays_apart(last[start], piece):
+                    if (piece in ids or start == end - 1) and stays_apart(last[start], piece):
                         last.append(piece)
                         break
                 else:
@@ -94,12 +97,17 @@ class PieceEncoder:
             while end:
                 pieces.append(last[end])
                 end -= len(last[end])
-            self._known[word] = np.array(list(chain.from_iterable(map(self._ids_of, reversed(pieces)))), "<u4").tobytes()
+            known[word[1:]] = b"".join(map(self._ids_of, reversed(pieces)))
             before = word
 
     @staticmethod
     def marked_words(text: str) -> list[str]:
-        return _MARKED_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        """The words of a text; each stands for itself with a space sign before it."""
+        if not text:
+            return []
+        if text[0] != " " and "  " not in text and SPACE not in text:
+            return text.split(" ")
+        return [word[1:] for word in _MARKED_WORD.findall(SPACE + text.replace(" ", SPACE))]
 
     def encode(self, words: list[str]) -> bytes:
         """The ids of learned words as little-endian unsigned 32-bit numbers."""
@@ -111,6 +119,12 @@ class PieceEncoder:
         return text.decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(1)
+def _worker_encoder(path: str) -> PieceEncoder:
+    """The encoder of this Python worker, which serves one task after the other."""
+    return PieceEncoder(path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, keep_ids: bool = False) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -123,7 +137,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep_ids: bool = False) -> D
     schema = pa.schema(fields if keep_ids else fields[:-1])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = _worker_encoder(model_path)
         for batch in small_batches(batches, 1000):
             texts = texts_of(batch)
             words = [encoder.marked_words(text) for text in texts]
@@ -142,7 +156,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = _worker_encoder(model_path)
         for batch in small_batches(batches, 1000):
             texts = [encoder.decode(ids or b"") for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], schema=schema)
