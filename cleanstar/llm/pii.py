@@ -111,7 +111,7 @@ def _base_spans(kind: str, text: Column, has_digits: Column) -> Column:
 FEATURES = (
     "kind", "n_digits", "n_chars", "luhn", "in_range", "separators", "brackets", "spaced", "prefixed",
     "joined_before", "joined_after", "context", "decoy", "known_ending",
-)
+)
 
 
 def _features(span: Column, text: Column) -> dict[str, Column]:
@@ -169,12 +169,12 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     stem = joined("4", number(1, 14))
     check = F.element_at(F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: passes_luhn(joined(stem, d.cast("string")))), 1)
     card, wrong_card = joined(stem, check.cast("string")), joined(stem, ((check + 1 + draw(2, 9)) % 10).cast("string"))
-    grouped = lambda digits: F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", "$1 ")
+    grouped = lambda digits: F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", "$1 ")
     name = pick(3, "ann", "j.smith", "maria.lopez", "k_weber7", "dupont.42", "info")
     site = pick(4, "example", "mail3.example", "post-office", "firm", "uni")
     ending = pick(5, "com", "org", "net", "de", "fr")
     phone = joined(pick(6, "+1 ", "+44 ", "", "001 "), pick(7, joined("(", number(8, 3), ") "), joined(number(8, 3), "-")), "555-", number(9, 4))
-    octet = lambda salt: draw(salt, 256).cast("string")
+    octet = lambda salt: draw(salt, 256).cast("string")
     ip = joined(octet(10), pick(14, ".", " . "), octet(11), ".", octet(12), ".", octet(13))
     real = pick(
         15,

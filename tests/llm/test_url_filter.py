@@ -26,7 +26,7 @@ def test_pages_equal_trying_every_rule(spark, data_root, folder):
 
 def test_odd_addresses(spark):
     urls = [None, "", "a.com/x", "HTTP://WWW.Example.COM/en/x?y#z", "http://com", "http://com/", "x://example.com#/en/", "http://notexample.com/en/",
-            "http://Äx.net/es/é\n?", "http://a://b.net/fr/", "http://" + "a." * 5000 + "net/fr/" + "b" * 5000]
+            "http://Äx.net/es/é\n?", "http://a://b.net/fr/", "http://" + "a." * 5000 + "net/fr/" + "b" * 5000]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)] + [(3, urls[3], "")], "page_id long, url string, rule string")
     rules = spark.createDataFrame(list(runs.URL_RULES), "host string, path string, verdict string")
     rows = url_filter.judge_urls(spark, pages, rules).collect()

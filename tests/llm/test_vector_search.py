@@ -42,7 +42,7 @@ def test_found_neighbours_are_the_nearest(spark, data_root):
 
 
 ROWS = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [None, 1.0]), (5, [float("nan"), 1.0]),
-        (6, [float("inf"), 1.0]), (7, []), (None, [1.0, 1.0]), (8, [0.5, 2.0]), (9, [1.0, 1.0, 1.0]), *((i, [3.0, 3.0]) for i in range(10, 60))]
+        (6, [float("inf"), 1.0]), (7, []), (None, [1.0, 1.0]), (8, [0.5, 2.0]), (9, [1.0, 1.0, 1.0]), *((i, [3.0, 3.0]) for i in range(10, 60))]
 
 
 def test_odd_vectors_ties_and_empty_tables(spark):

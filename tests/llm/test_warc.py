@@ -32,7 +32,7 @@ def test_odd_pages_and_selected_records(spark):
     assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in back) == [
         (0, "revisit", 1, 100), (1, "response", 0, 100), (2, "revisit", 1, 100), (3, "response", 0, 0), (4, "response", 0, 0),
         (5, "response", 0, 600_000), (5, "response", 0, 600_000), (6, "response", 0, 5), (7, "response", 0, 5),
-    ]
+    ]
     assert [r.payload.decode() for r in warc.read_records(index.where("page_id = 5"), folder).collect()] == [long] * 2
     empty = fresh_root(spark, "warc-test")
     assert warc.read_records(warc.write_archives(spark, pages.limit(0), empty), empty).count() == 0
