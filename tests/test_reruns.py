@@ -58,7 +58,7 @@ def test_refresh_loads_rows_that_landed_since(spark, small_tables, scratch):
     "text,expected",
     [("1.9999999", 1), ("-0.9999999", 0), ("-1.9999999", -1), (".5", 0), ("7.", 7), ("1.5e1", 15), ("-2.5e0", -2),
      ("9223372036854775807.9", 2**63 - 1), ("9223372036854775808", None), ("1e30", None), (" +3.7 ", 3), ("x", None), (None, None)],
-)
+)
 def test_integers_are_cut_not_rounded(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(lenient_integer(F.col("t"))).first()[0] == expected
