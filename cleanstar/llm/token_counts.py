@@ -26,7 +26,7 @@ REMEMBERED_WORDS = 600_000
 
 #: str.split also parts words at these control characters, which tokenizers take as symbols.
 _INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
-_SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+_SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[^{_SPACES}]+")
 
 
