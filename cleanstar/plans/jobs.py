@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanstar.clock import RunClock
+from cleanstar.functions import numbers
 from cleanstar.functions.identity import IdentityKeying
 from cleanstar.operators import audit, warehouse
 from cleanstar.operators.checks import require_columns
@@ -30,7 +31,8 @@ from cleanstar.operators.identity import attach_identity
 from cleanstar.plans import profiles
 from cleanstar.sources import csv_files
 from cleanstar.sources.csv_lines import ParsedLines, parse_csv_lines
-from cleanstar.sources.tables import TableStore
+from cleanstar.sources.delivered_files import drop_resent_files, read_delivered_lines
+from cleanstar.sources.tables import TableStore, fresh_root
 
 log = logging.getLogger(__name__)
 
@@ -126,13 +128,16 @@ def run_load_warehouse(
     clock: RunClock,
     tag: str | None = None,
     source_table: str = HIGH_QUALITY_TABLE,
+    accept: str = "true",
 ) -> list[StageResult]:
     """Rebuild ``dim_customer``, ``dim_vehicle`` and the partitioned fact.
 
+    Only rows that meet the SQL condition ``accept`` are loaded.
+
     Each table's NOT NULL and overflow checks run inside its writing job; a
     failure raises and leaves that table's previous version current.
     """
-    cleaned = store.read(source_table, tag=tag)
+    cleaned = store.read(source_table, tag=tag).where(accept)
     results = []
     for spec in warehouse.WAREHOUSE_TABLES:
         if tag and store.committed_tag(spec.name, tag):
@@ -223,3 +228,32 @@ def run_csv_cleaning(
     report = {"rows_read": staged_rows + quarantined, "rows_written": written, "audit_rows": audit_rows, "quarantined": quarantined}
     log.info("policy CSV cleaning: %s", report)
     return report
+
+
+#: Columns of delivered files that the policy table holds as numbers; the others stay text.
+INTEGER_COLUMNS = ("Distribution_channel", "Lapse", "Payment", "Type_risk", "Area", "Second_driver", "N_doors")
+DOUBLE_COLUMNS = ("R_Claims_history",)
+LOADABLE = "ID is not null and Date_start_contract is not null"
+
+
+def type_delivered_rows(rows: DataFrame) -> DataFrame:
+    """Rows of delivered files with the column types of the policy table."""
+    typed = {c: numbers.strict_integer(F.col(c), "int") for c in INTEGER_COLUMNS}
+    typed |= {c: numbers.strict_double(F.col(c)) for c in DOUBLE_COLUMNS}
+    return rows.withColumns(typed | {profiles.KEY_COLUMN: numbers.strict_integer(F.col(profiles.KEY_COLUMN), "bigint")})
+
+
+def run_csv_folder_load(
+    store: TableStore, csv_folder: str, name_pool: DataFrame, clock: RunClock, keying: IdentityKeying = IdentityKeying()
+) -> list[StageResult]:
+    """Parse a folder of delivered CSV files, enrich and clean the rows, and load the warehouse.
+
+    Files that were sent again load once. Malformed lines go to the quarantine table.
+    Rows without a customer ID or contract start stay in the high-quality table only.
+    """
+    lines = drop_resent_files(read_delivered_lines(store.spark, csv_folder, fresh_root(store.spark, "delivered-lines")))
+    parsed = parse_csv_lines(lines, file_count=lines.where("line_no = 1").count())
+    store.write(CSV_QUARANTINE_TABLE, parsed.quarantined)
+    rows = type_delivered_rows(parsed.accepted.drop("file_name", "line_no"))
+    store.write(HIGH_QUALITY_TABLE, clean_table(enrich(rows, name_pool, keying), clock))
+    return run_load_warehouse(store, clock, accept=LOADABLE)

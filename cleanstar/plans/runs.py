@@ -13,6 +13,7 @@ stamps, ages and years refer to.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from cleanstar.clock import RunClock
 from cleanstar.functions.identity import IdentityKeying
 from cleanstar.operators import checks, cleaning, identity, lineage, privacy, warehouse
-from cleanstar.plans import jobs, profiles, reports
+from cleanstar.plans import jobs, mart, profiles, reports
 from cleanstar.sources import csv_files
 from cleanstar.sources.csv_lines import parse_csv_lines
+from cleanstar.sources.named_tables import NamedTables
 from cleanstar.sources.tables import TableStore, fresh_root, read_table, snapshot_key
 
 RAW = "motor_policies"
@@ -486,3 +488,40 @@ def vehicle_dimension_current(spark, tables_dir, as_of=None, seed=42, locale="en
     store = TableStore(spark, root or fresh_root(spark, spec.name))
     store.write(spec.name, warehouse.build_table(latest.select("LicensePlateNumber", "_latest.*"), spec, as_of))
     return store.read(spec.name)
+
+
+def customer_dimension_history(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    """Birth date, licence date and area of each customer, from when to when."""
+    as_of = RunClock.of(as_of)
+    # Cleaning rewrites columns of a time type, so the landing time is carried in a struct.
+    landed = raw_policies(spark, tables_dir, spread=True).withColumn("landed", F.struct(F.col("Ingest_ts").alias("at")))
+    cleaned = jobs.clean_table(jobs.enrich(landed, _name_pool(spark, tables_dir), _keying(seed, locale)), as_of)
+    store = TableStore(spark, root or fresh_root(spark, "customer-history"))
+    store.write("customer_dimension_history", mart.customer_history(cleaned.withColumn("landed", F.col("landed.at")), as_of))
+    return store.read("customer_dimension_history")
+
+
+def publish_policy_mart(
+    spark, tables_dir, as_of=None, seed=42, locale="en_US", database=None, root=None, new_schema=False
+) -> DataFrame:
+    """Save the warehouse as named tables in ``database`` (by default a new one) and return the flat mart."""
+    as_of = RunClock.of(as_of)
+    options = {"as_of": as_of, "seed": seed, "locale": locale}
+    tables = NamedTables(spark, database or f"policies_{uuid.uuid4().hex[:12]}", root or fresh_root(spark, "mart"))
+    return mart.publish(
+        tables,
+        fact_rows(spark, tables_dir, guard=True, **options),
+        customer_dimension_history(spark, tables_dir, **options),
+        vehicle_dimension_current(spark, tables_dir, **options),
+        new_schema,
+    )
+
+
+def load_warehouse_from_csv_folder(
+    spark, csv_folder, name_pool: DataFrame, as_of=None, seed=42, locale="en_US", root=None
+) -> DataFrame:
+    """Load a folder of delivered policy CSV files into the star schema; return the fact."""
+    store = TableStore(spark, root or fresh_root(spark, "csv-warehouse"))
+    jobs.run_csv_folder_load(store, csv_folder, name_pool, RunClock.of(as_of), _keying(seed, locale))
+    fact = warehouse.FACT_POLICY_ACTIVITY
+    return store.read(fact.name).select(*[c.name for c in fact.columns])
