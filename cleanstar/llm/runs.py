@@ -30,7 +30,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def _train_labels(spark: SparkSession, folder: str) -> DataFrame:
+def train_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels of four fifths of the documents; the others are held out for evaluation."""
     return _table(spark, folder, "labels").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
 
@@ -75,7 +75,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document and whether its label was held out from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    scored = quality.score_quality(docs, quality.train_quality_model(docs, _train_labels(spark, folder)))
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, train_labels(spark, folder)))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

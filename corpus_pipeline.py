@@ -17,7 +17,7 @@ from cleanstar.sources.tables import fresh_root, read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    weights = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    weights = quality.train_quality_model(docs, runs.train_labels(spark, sf_dir))
     return quality.score_quality(docs, weights, "__score").where(F.col("__score") >= runs.GOOD_SCORE).drop("__score")
 
 
