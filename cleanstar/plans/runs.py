@@ -525,3 +525,14 @@ def load_warehouse_from_csv_folder(
     jobs.run_csv_folder_load(store, csv_folder, name_pool, RunClock.of(as_of), _keying(seed, locale))
     fact = warehouse.FACT_POLICY_ACTIVITY
     return store.read(fact.name).select(*[c.name for c in fact.columns])
+
+
+def merge_policy_corrections_into_fact(spark, tables_dir, batches=3, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    """Merge the raw table into the fact in ``batches`` by landing time; return the fact."""
+    from cleanstar.plans import corrections, identity_store
+
+    store = TableStore(spark, root or fresh_root(spark, "merged-fact"))
+    as_of, pool = RunClock.of(as_of), _name_pool(spark, tables_dir)
+    for batch in identity_store.ingest_time_batches(raw_policies(spark, tables_dir), batches):
+        corrections.merge_policy_rows(store, batch, pool, as_of, _keying(seed, locale))
+    return corrections.merged_fact(store)
