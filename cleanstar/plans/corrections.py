@@ -56,7 +56,7 @@ def merge_policy_rows(
         rows = rows.unionByName(store.read(MERGED_FACT.name))
     values = F.struct(*[c for c in rows.columns if c != "record"])
     merged = rows.groupBy("record").agg(F.max_by(values, F.struct(*VERSION)).alias("_row")).select("_row.*", "record")
-    store.write(MERGED_FACT.name, merged, partition_by=MERGED_FACT.partition_by)
+    store.write(MERGED_FACT.name, merged, partition_by=MERGED_FACT.partition_by, count_rows=False)
 
 
 def merged_fact(store: TableStore) -> DataFrame:
