@@ -45,6 +45,21 @@ def byte_level_encoder(path: str):
     return tiktoken.Encoding("byte_level", pat_str=_GPT_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Ids of whole texts under a byte-level BPE ``tokenizer.json``, as the tokenizers library gives them."""
+
+    def __init__(self, path: str):
+        self._path, self._encoder = path, byte_level_encoder(path)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self._encoder.encode(text, allowed_special="all")
+        except ValueError:  # its patterns give up on white space of a million characters
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_file(self._path).encode(text, add_special_tokens=False).ids
+
+
 class OpenWindows:
     """Runs of open windows by remaining capacity, in a segment tree."""
 
@@ -125,11 +140,11 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, en
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         for batch in small_batches(batches, 500):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch), strict=True):
-                ids = np.array([*encoder.encode(text, allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encoder.encode(text), end_id], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece))

@@ -26,6 +26,12 @@ def test_special_strings_are_special_tokens():
     assert ENCODER.encode(text, allowed_special="all") == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_runs_of_one_character():
+    encoder = packing.TextEncoder(PATH)
+    for text in (" " * 1_100_000 + "x", "a\n" + "\n" * 1_100_000, "^" * 1_100_000):
+        assert encoder.encode(text) == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 def best_fit_decreasing(lengths, capacity):
     """Sums of windows, one piece after the other."""
     left = []
