@@ -4,11 +4,14 @@ The first filter holds the listed keys. The second holds those keys of the corpu
 the first one takes for listed though they are not, the third those listed keys that the
 second one takes for such errors, and so on until no error is left. Since the cascade
 is built over every key that the corpus holds, its answers are exact, and a lookup
-reads a few bits in place of a join.
+reads a few bits in place of a join. The first filter is sized so that it errs about as
+often as there are listed keys: all filters together then grow with the list, and hardly
+with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,8 +53,8 @@ def _spots(key: Column, level: int, words: int) -> list[Column]:
     return [F.pmod(F.xxhash64(F.lit(level), F.lit(i), key), F.lit(64 * words)) for i in range(HASHES)]
 
 
-def _build_filter(spark: SparkSession, keys: DataFrame, count: int, level: int, path: str) -> BloomFilter:
-    words = max(1, -(-count * BITS_PER_KEY // 64))
+def _build_filter(spark: SparkSession, keys: DataFrame, count: int, bits_per_key: int, level: int, path: str) -> BloomFilter:
+    words = max(1, -(-count * bits_per_key // 64))
     if words > MAX_WORDS:
         raise ValueError(f"a filter for {count} keys is too large to send to every task")
     spots = keys.select(F.explode(F.array(*_spots(F.col("key"), level, words))).alias("spot"))
@@ -74,8 +77,11 @@ class BloomCascade:
         keys = listed.select("key").dropna().distinct()
         others = universe.select("key").dropna().distinct().join(keys, "key", "left_anti")
         while count := keys.count():
-            level = len(self.levels)
-            self.levels.append(_build_filter(spark, keys, count, level, f"{folder}/filter-{level}"))
+            level, bits = len(self.levels), BITS_PER_KEY
+            if level == 0:
+                # A filter errs for a share of (HASHES / bits) ** HASHES of the keys at most.
+                bits = max(bits, math.ceil(HASHES * (others.count() / count) ** (1 / HASHES)))
+            self.levels.append(_build_filter(spark, keys, count, bits, level, f"{folder}/filter-{level}"))
             errors = others.where(self.levels[-1].may_hold(F.col("key"), level))
             errors.write.parquet(f"{folder}/errors-{level}")
             keys, others = spark.read.parquet(f"{folder}/errors-{level}"), keys

@@ -43,3 +43,12 @@ def test_cascade_is_exact_for_its_universe(spark, monkeypatch):
     cascade = url_filter.BloomCascade(spark, universe.where("key % 7 = 0"), universe)
     assert len(cascade.levels) > 2
     assert universe.where(cascade.holds(universe.key) != (universe.key % 7 == 0)).count() == 0
+
+
+def test_filters_grow_with_the_list_and_not_with_the_corpus(spark):
+    folder = fresh_root(spark, "keys-test")
+    spark.range(200_000).selectExpr("cast(id as string) as key").write.parquet(folder)
+    universe = spark.read.parquet(folder)
+    cascade = url_filter.BloomCascade(spark, universe.where("key < 5"), universe)
+    assert sum(level.words for level in cascade.levels) < 20
+    assert {r.key for r in universe.where(cascade.holds(universe.key)).collect()} == set("01234")
