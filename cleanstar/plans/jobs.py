@@ -40,6 +40,7 @@ ENRICHED_TABLE = "motor_policies_enriched"
 HIGH_QUALITY_TABLE = "motor_policies_high_quality"
 CSV_AUDIT_TABLE = "policy_csv_changes"
 CSV_QUARANTINE_TABLE = "policy_csv_quarantine"
+CSV_PARSED_TABLE = "policy_csv_parsed"
 CSV_STAGED_TABLE = "policy_csv_cleaned_staged"
 
 
@@ -187,22 +188,26 @@ def results_frame(spark: SparkSession, results: list[StageResult], names=None) -
 
 @dataclass(frozen=True)
 class CsvCleaning:
-    """Outputs of file-profile cleaning of delivered CSV files (lazy)."""
+    """File-profile cleaning of delivered CSV files, from one table of lines with their events."""
 
-    parsed: ParsedLines
-    with_events: DataFrame
+    lines: DataFrame
 
     def cleaned(self, name_pool: DataFrame, keying: IdentityKeying = IdentityKeying()) -> DataFrame:
-        return attach_identity(audit.cleaned_rows(self.with_events), name_pool, keying, profiles.KEY_COLUMN)
+        return attach_identity(audit.cleaned_rows(ParsedLines(self.lines).accepted), name_pool, keying, profiles.KEY_COLUMN)
 
     def audit(self) -> DataFrame:
-        return audit.audit_events(self.with_events, keys=("file_name", "line_no"))
+        return audit.audit_events(self.lines, keys=("file_name", "line_no"))
+
+    def quarantined(self) -> DataFrame:
+        return ParsedLines(self.lines).quarantined
 
 
 def clean_csv_lines(lines: DataFrame, clock: RunClock, file_count: int | None = None) -> CsvCleaning:
-    """Parse delivered CSV lines and clean the accepted rows with the file profile."""
-    parsed = parse_csv_lines(lines, file_count=file_count)
-    return CsvCleaning(parsed=parsed, with_events=audit.clean_with_audit(parsed.accepted, clock))
+    """Parse delivered CSV lines and clean them with the file profile.
+
+    Malformed lines stay in the table with null values, which raise no event.
+    """
+    return CsvCleaning(audit.clean_with_audit(parse_csv_lines(lines, file_count=file_count).checked, clock))
 
 
 def run_csv_cleaning(
@@ -216,16 +221,15 @@ def run_csv_cleaning(
 ) -> dict[str, int | None]:
     """Clean delivered CSV files; write the cleaned CSV folder, the audit and the quarantine.
 
-    The parse-and-clean pass runs once: its result (cleaned rows with their events)
+    The parse-and-clean pass runs once: its result (all data lines with their events)
     is staged as a table, and the three outputs are cheap projections of it.
     """
-    work = clean_csv_lines(lines, clock, file_count)
-    staged_rows = store.write(CSV_STAGED_TABLE, work.with_events)
-    staged = CsvCleaning(parsed=work.parsed, with_events=store.read(CSV_STAGED_TABLE))
-    quarantined = store.write(CSV_QUARANTINE_TABLE, work.parsed.quarantined)
+    read = store.write(CSV_STAGED_TABLE, clean_csv_lines(lines, clock, file_count).lines)
+    staged = CsvCleaning(store.read(CSV_STAGED_TABLE))
+    quarantined = store.write(CSV_QUARANTINE_TABLE, staged.quarantined())
     audit_rows = store.write(CSV_AUDIT_TABLE, staged.audit())
     written = csv_files.write_csv_folder(staged.cleaned(name_pool, keying), csv_folder)
-    report = {"rows_read": staged_rows + quarantined, "rows_written": written, "audit_rows": audit_rows, "quarantined": quarantined}
+    report = {"rows_read": read, "rows_written": written, "audit_rows": audit_rows, "quarantined": quarantined}
     log.info("policy CSV cleaning: %s", report)
     return report
 
@@ -253,6 +257,8 @@ def run_csv_folder_load(
     """
     lines = drop_resent_files(read_delivered_lines(store.spark, csv_folder, fresh_root(store.spark, "delivered-lines")))
     parsed = parse_csv_lines(lines, file_count=lines.where("line_no = 1").count())
+    store.write(CSV_PARSED_TABLE, parsed.checked)
+    parsed = ParsedLines(store.read(CSV_PARSED_TABLE))
     store.write(CSV_QUARANTINE_TABLE, parsed.quarantined)
     rows = type_delivered_rows(parsed.accepted.drop("file_name", "line_no"))
     store.write(HIGH_QUALITY_TABLE, clean_table(enrich(rows, name_pool, keying), clock))

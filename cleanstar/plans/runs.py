@@ -23,7 +23,7 @@ from cleanstar.functions.identity import IdentityKeying
 from cleanstar.operators import checks, cleaning, identity, lineage, privacy, warehouse
 from cleanstar.plans import jobs, mart, profiles, reports
 from cleanstar.sources import csv_files
-from cleanstar.sources.csv_lines import parse_csv_lines
+from cleanstar.sources.csv_lines import file_summary, parse_csv_lines
 from cleanstar.sources.named_tables import NamedTables
 from cleanstar.sources.tables import TableStore, fresh_root, read_table, snapshot_key
 
@@ -386,11 +386,8 @@ def quarantined_csv_lines(spark, tables_dir) -> DataFrame:
 
 
 def csv_file_summary(spark, tables_dir) -> DataFrame:
-    from cleanstar.sources.csv_lines import file_summary
-
     lines = _csv_lines(spark, tables_dir)
-    parsed = parse_csv_lines(lines, file_count=lines.where("line_no = 1").count())
-    return file_summary(lines, parsed)
+    return file_summary(lines, file_count=lines.where("line_no = 1").count())
 
 
 def standardize_dates_file_profile(spark, tables_dir) -> DataFrame:
@@ -412,7 +409,7 @@ def audit_reason_summary(spark, tables_dir, as_of=None) -> DataFrame:
 
 
 def clean_policy_csv_file_profile(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
-    """Run the CSV job (cleaned CSV folder, audit and quarantine tables); return the cleaned rows."""
+    """Run the CSV job (cleaned CSV folder, audit and quarantine tables); return the rows of the CSV folder."""
     root = root or fresh_root(spark, "policy-csv")
     store = TableStore(spark, root)
     lines = _csv_lines(spark, tables_dir)
@@ -421,9 +418,8 @@ def clean_policy_csv_file_profile(spark, tables_dir, as_of=None, seed=42, locale
     jobs.run_csv_cleaning(
         store, lines, _name_pool(spark, tables_dir), RunClock.of(as_of), folder, _keying(seed, locale), file_count
     )
-    staged = jobs.CsvCleaning(parsed=None, with_events=store.read(jobs.CSV_STAGED_TABLE))
-    return staged.cleaned(_name_pool(spark, tables_dir), _keying(seed, locale))
-
+    written = jobs.CsvCleaning(store.read(jobs.CSV_STAGED_TABLE)).cleaned(_name_pool(spark, tables_dir), _keying(seed, locale))
+    return csv_files.read_csv_folder(spark, folder, written.schema)
 
 
 # --- incremental runs -------------------------------------------------------------

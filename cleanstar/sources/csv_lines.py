@@ -41,17 +41,32 @@ _BALANCED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_WITH_COMMA = rf"({_FIELD}),"
 _QUOTED = r'(?s)^".*"\z'
 
+# A malformed line's stored text, its field count and the count that its header asks for.
+REJECTED_COLUMN = "_rejected"
+
 # Above this many files, headers are joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_FILES = 200_000
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Accepted rows (one text column per header name) and quarantined lines."""
+    """The data lines of delivered files, each split once.
+
+    ``checked`` has ``file_name``, ``line_no``, one text column per field name (all null
+    for a malformed line) and :data:`REJECTED_COLUMN`, which is null for accepted lines.
+    Store it and wrap the stored table to read both parts without parsing again.
+    """
+
+    checked: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.checked.where(F.col(REJECTED_COLUMN).isNull()).drop(REJECTED_COLUMN)
 
-    accepted: DataFrame
-    quarantined: DataFrame
-    headers: DataFrame
+    @property
+    def quarantined(self) -> DataFrame:
+        rejected = self.checked.where(F.col(REJECTED_COLUMN).isNotNull())
+        return rejected.select("file_name", "line_no", f"{REJECTED_COLUMN}.*")
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -96,7 +111,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return header_lines.select(
         "file_name",
         names.alias("header"),
-        F.size(names).cast("int").alias("expected"),
+        F.array_size(names).alias("expected"),
     )
 
 
@@ -123,62 +138,49 @@ def parse_csv_lines(
     quote) and the expected count. ``file_count`` lets the caller allow a
     broadcast of the headers; when unknown, the join shuffles.
     """
-    headers = file_headers(lines)
     data = _normalized_lines(lines.where(F.col("line_no") > 1)).where(F.col("line") != "")
-    data = data.withColumn("_raw_fields", split_fields(F.col("line")))
-    joined = _attach_headers(data, headers, file_count, salt_buckets)
-    fields_count = F.size(F.col("_raw_fields")).cast("int")
-    ok = F.col("_raw_fields").isNotNull() & (fields_count == F.col("expected"))
-
-    quarantined = joined.where(~ok | ok.isNull()).select(
+    split = _split_lines(data, file_headers(lines), file_count, salt_buckets)
+    values = F.col("_values")
+    rejected = F.struct(F.col("raw_line").alias("line"), F.col("_count").alias("fields"), "expected")
+    checked = split.withColumn("_values", F.when(F.col("_fits"), clean_fields(F.col("_raw_fields")))).select(
         "file_name",
         "line_no",
-        F.col("raw_line").alias("line"),
-        F.when(F.col("_raw_fields").isNotNull(), fields_count).alias("fields"),
-        F.col("expected"),
+        *[F.get(values, F.array_position(F.col("header"), name).cast("int") - 1).alias(name) for name in columns],
+        F.when(~F.col("_fits"), rejected).alias(REJECTED_COLUMN),
     )
+    return ParsedLines(checked)
 
-    values = F.col("_values")
-    accepted = (
-        joined.where(ok)
-        .withColumn("_values", clean_fields(F.col("_raw_fields")))
-        .select(
-            "file_name",
-            "line_no",
-            *[
-                F.get(values, F.array_position(F.col("header"), name).cast("int") - 1).alias(name)
-                for name in columns
-            ],
-        )
-    )
-    return ParsedLines(accepted=accepted, quarantined=quarantined, headers=headers)
 
+def _split_lines(data: DataFrame, headers: DataFrame, file_count: int | None, salt_buckets: int) -> DataFrame:
+    """``data`` with its raw fields, their count, the file's header and whether both fit.
 
-def file_summary(lines: DataFrame, parsed: ParsedLines, columns: Sequence[str] = POLICY_FILE_COLUMNS) -> DataFrame:
-    """Per file: header shape, line endings, and data lines accepted or quarantined."""
-    standard = F.array(*[F.lit(c) for c in columns])
-    per_file = lines.groupBy("file_name").agg(
-        F.max(F.col("line").endswith("\r")).alias("crlf"),
-        F.count_if((F.col("line_no") > 1) & (strip_carriage_return(F.col("line")) != "")).alias("data_lines"),
-    )
-    accepted = parsed.accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("accepted"))
-    quarantined = parsed.quarantined.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))
-    headers = parsed.headers.select(
-        "file_name",
-        F.col("expected").alias("header_fields"),
-        (F.col("header") == standard).alias("standard_order"),
+    Whether they fit is one condition on both sides of the join, so a filter on it stays
+    above the join and no line is split a second time below.
+    """
+    split = data.withColumn("_raw_fields", split_fields(F.col("line")))
+    count = F.array_size("_raw_fields")
+    return _attach_headers(split, headers, file_count, salt_buckets).withColumns(
+        {"_count": count, "_fits": F.coalesce(count == F.col("expected"), F.lit(False))}
     )
-    return (
-        per_file.join(headers, "file_name", "left")
-        .join(accepted, "file_name", "left")
-        .join(quarantined, "file_name", "left")
-        .select(
-            "file_name",
-            F.col("header_fields").cast("int"),
-            F.coalesce(F.col("standard_order"), F.lit(False)).alias("standard_order"),
-            F.col("crlf"),
-            F.col("data_lines").cast("bigint"),
-            F.coalesce(F.col("accepted"), F.lit(0)).cast("bigint").alias("accepted"),
-            F.coalesce(F.col("quarantined"), F.lit(0)).cast("bigint").alias("quarantined"),
-        )
+
+
+def file_summary(
+    lines: DataFrame,
+    columns: Sequence[str] = POLICY_FILE_COLUMNS,
+    file_count: int | None = None,
+    salt_buckets: int = 16,
+) -> DataFrame:
+    """Per file: header shape, line endings, and data lines accepted or quarantined.
+
+    All lines are marked in one pass and then counted by file.
+    """
+    is_data = (F.col("line_no") > 1) & (F.col("line") != "")
+    marked = _split_lines(_normalized_lines(lines), file_headers(lines), file_count, salt_buckets)
+    return marked.groupBy("file_name").agg(
+        F.max("expected").alias("header_fields"),
+        F.coalesce(F.max(F.col("header") == F.array(*[F.lit(c) for c in columns])), F.lit(False)).alias("standard_order"),
+        F.max(F.col("raw_line").endswith("\r")).alias("crlf"),
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & F.col("_fits")).alias("accepted"),
+        F.count_if(is_data & ~F.col("_fits")).alias("quarantined"),
     )

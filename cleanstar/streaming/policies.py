@@ -33,10 +33,8 @@ from pyspark.sql.types import StructType
 
 from cleanstar.clock import RunClock
 from cleanstar.functions.identity import IdentityKeying
-from cleanstar.operators import audit, warehouse
-from cleanstar.operators.identity import attach_identity
-from cleanstar.plans import jobs, profiles
-from cleanstar.sources.csv_lines import parse_csv_lines
+from cleanstar.operators import warehouse
+from cleanstar.plans import jobs
 
 log = logging.getLogger(__name__)
 
@@ -156,16 +154,10 @@ def start_csv_audit_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         file_count = batch.select("file_name").distinct().count()
-        parsed = parse_csv_lines(batch, file_count=file_count)
         staged_path = f"{output_folder}/_staged/{BATCH_COLUMN}={batch_id}"
-        audit.clean_with_audit(parsed.accepted, clock).write.mode("overwrite").parquet(staged_path)
-        with_events = spark.read.parquet(staged_path)
-        cleaned = attach_identity(audit.cleaned_rows(with_events), name_pool, keying, profiles.KEY_COLUMN)
-        outputs = {
-            "cleaned": cleaned,
-            "audit": audit.audit_events(with_events, keys=("file_name", "line_no")),
-            "quarantine": parsed.quarantined,
-        }
+        jobs.clean_csv_lines(batch, clock, file_count).lines.write.mode("overwrite").parquet(staged_path)
+        staged = jobs.CsvCleaning(spark.read.parquet(staged_path))
+        outputs = {"cleaned": staged.cleaned(name_pool, keying), "audit": staged.audit(), "quarantine": staged.quarantined()}
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{output_folder}/{name}/{BATCH_COLUMN}={batch_id}")
 

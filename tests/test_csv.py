@@ -1,7 +1,7 @@
 import csv
 import io
 
-
+from run_date import AS_OF
 
 from cleanstar.sources.csv_lines import NA_TOKENS, POLICY_FILE_COLUMNS, file_summary, parse_csv_lines
 from cleanstar.plans import runs
@@ -69,7 +69,7 @@ def test_small_files(spark):
     assert q == {("a.csv", 5): (1, 2), ("a.csv", 6): (3, 2), ("a.csv", 7): (None, 2)}
     salted = parse_csv_lines(lines, columns=("ID", "Premium"), file_count=None, salt_buckets=3)
     assert sorted(salted.accepted.collect()) == sorted(parsed.accepted.collect())
-    summary = {r["file_name"]: r for r in file_summary(lines, parsed, ("ID", "Premium")).collect()}
+    summary = {r["file_name"]: r for r in file_summary(lines, ("ID", "Premium")).collect()}
     assert summary["a.csv"]["crlf"] and not summary["b.csv"]["crlf"]
     assert summary["b.csv"]["standard_order"] and not summary["a.csv"]["standard_order"]
     assert (summary["a.csv"]["data_lines"], summary["a.csv"]["accepted"], summary["a.csv"]["quarantined"]) == (5, 2, 3)
@@ -82,3 +82,12 @@ def test_summary_covers_every_data_line(spark, medium_tables):
         assert r["accepted"] + r["quarantined"] == r["data_lines"]
     lines = runs._csv_lines(spark, medium_tables)
     assert {r["file_name"] for r in summary} == {r[0] for r in lines.select("file_name").distinct().collect()}
+
+
+def test_csv_job_returns_what_its_folder_holds(spark, small_tables):
+    rows = runs.clean_policy_csv_file_profile(spark, small_tables, as_of=AS_OF)
+    assert any(path.endswith(".csv") for path in rows.inputFiles())
+    accepted = runs.ingest_policy_csv_files(spark, small_tables)
+    places = ["file_name", "line_no", "ID"]
+    assert sorted(map(str, rows.select("file_name", "line_no").collect())) == sorted(map(str, accepted.select(*places[:2]).collect()))
+    assert {"First_Name", *places} <= set(rows.columns) and not [c for c in rows.columns if c.startswith("_")]

@@ -23,3 +23,11 @@ def test_scans_read_only_needed_columns(spark, medium_tables):
     assert "ReadSchema: struct<ID:bigint>" in plan
     plan = _plan(runs.fact_rows_per_partition(spark, medium_tables, as_of=AS_OF))
     assert "Updated_by" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_csv_lines_are_split_once(spark, medium_tables):
+    for query in (runs.ingest_policy_csv_files, runs.quarantined_csv_lines, runs.csv_file_summary):
+        plan = _plan(query(spark, medium_tables))
+        # One step for the data lines and one for the header line of each file.
+        assert plan.count("FileScan") == 2
+        assert len([step for step in plan.split("\n") if "regexp_extract_all" in step]) == 2
