@@ -64,11 +64,11 @@ class NgramHasher:
 
 def learn_weights(
     examples: Iterable[tuple[np.ndarray, np.ndarray, int]],
-    passes: int = 3,
-    alpha: float = 0.5,
+    passes: int = 5,
+    alpha: float = 4.0,
     beta: float = 1.0,
     l1: float = 0.02,
-    l2: float = 0.1,
+    l2: float = 0.0,
 ) -> np.ndarray:
     """Weights learned by follow-the-regularised-leader, with one rate for each weight."""
     examples = list(examples)
