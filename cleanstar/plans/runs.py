@@ -362,8 +362,11 @@ def customers_with_conflicting_attributes(spark, tables_dir, as_of=None, seed=42
 
 
 def fact_dimension_fanout(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
+    """How joining the fact to its dimensions multiplies rows; the table is cleaned once and stored."""
     as_of = RunClock.of(as_of)
-    cleaned = cleaned_policies(spark, tables_dir, as_of, seed, locale)
+    store = TableStore(spark, fresh_root(spark, "fanout"))
+    store.write(jobs.HIGH_QUALITY_TABLE, cleaned_policies(spark, tables_dir, as_of, seed, locale))
+    cleaned = store.read(jobs.HIGH_QUALITY_TABLE)
     fact = warehouse.build_table(cleaned, warehouse.FACT_POLICY_ACTIVITY, as_of, guard=False)
     customers = warehouse.build_table(cleaned, warehouse.DIM_CUSTOMER, as_of, guard=False)
     vehicles = warehouse.build_table(cleaned, warehouse.DIM_VEHICLE, as_of, guard=False)
