@@ -4,7 +4,7 @@ Fixed formats give the base spans, which always count. Generators with high reca
 propose further spans, such as a phone number that touches other digits or an address
 written with ``(at)``. Boosted trees judge each proposal by its format and context, and
 a threshold for each kind, calibrated on examples held out from training, selects those
-that are added. The trees are trained with Spark on made-up examples and then written
+that are added. An address with an at sign and a known ending is added in any case. The trees are trained with Spark on made-up examples and then written
 out as one expression, so scoring needs no shuffle.
 """
 
@@ -43,6 +43,8 @@ CONTEXT_WORDS = {
     "card": r"(?i)card|visa|credit|payment|paid",
     "phone": r"(?i)phone|tel|call|mobile|fax|dial",
 }
+#: An address with a space beside its at sign that needs no judgement: it ends like a domain.
+PLAIN_ADDRESS = r"@.*[^A-Za-z](?:(?i:com|org|net|edu|gov|info|io)|[a-z]{2})$"
 DECOY_WORDS = r"(?i)version|order|invoice|isbn|part|serial|section|ref|build|ticket|[=#/*]\s*$"
 TREES, DEPTH, EXAMPLES = 8, 3, 4000
 #: Of the proposals above a threshold, this share must be right on held-out examples.
@@ -110,7 +112,7 @@ def _base_spans(kind: str, text: Column, has_digits: Column) -> Column:
 
 FEATURES = (
     "kind", "n_digits", "n_chars", "luhn", "in_range", "separators", "brackets", "spaced", "prefixed",
-    "joined_before", "joined_after", "context", "decoy", "known_ending",
+    "joined_before", "joined_after", "context", "decoy", "known_ending", "whole_address",
 )
 
 
@@ -134,7 +136,9 @@ def _features(span: Column, text: Column) -> dict[str, Column]:
         "joined_after": after.rlike(r"^(?:[A-Za-z0-9_/=%]|[.-][0-9])"),
         "context": context,
         "decoy": before.rlike(DECOY_WORDS),
-        "known_ending": value.rlike(r"(?i)(?:com|org|net|edu|gov|info|io|[^a-z][a-z]{2})$"),
+        # Two letters after a full stop can also begin a sentence.
+        "known_ending": F.when(value.rlike(r"(?i)[^a-z](?:com|org|net|edu|gov|info|io)$"), 2).when(value.rlike(r"(?i)[^a-z][a-z]{2}$"), 1).otherwise(0),
+        "whole_address": value.rlike(r"(?i)(?:@|[(\[{]at[)\]}]| dot ).*[^a-z](?:com|org|net|edu|gov|info|io|[a-z]{2})$"),
     }
     return {name: column.cast("double") for name, column in columns.items()}
 
@@ -178,7 +182,7 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     ip = joined(octet(10), pick(14, ".", " . "), octet(11), ".", octet(12), ".", octet(13))
     real = pick(
         15,
-        joined(name, pick(16, " (at) ", "(at)", "[at]", " at ", " @ "), site, pick(17, " (dot) ", "[dot]", " dot "), ending),
+        joined(name, pick(16, " (at) ", "(at)", "[at]", " at ", " @ ", "@ ", " @"), site, pick(17, " (dot) ", "[dot]", " dot ", "."), ending),
         joined(ip, pick(18, "", ", ", " ")),
         joined(pick(19, "", joined("555-", number(20, 4), " ")), pick(21, card, grouped(card))),
         joined(phone, pick(22, "", joined(" ", card))),
@@ -186,7 +190,7 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     word = pick(23, "looking", "arrived", "we met", "stay", "open")
     false = pick(
         15,
-        joined(word, " at ", pick(24, "noon.The", "home.And", "site.html", "school.It")),
+        joined(word, pick(24, " at noon.The", " at home.And", " at site.html", " at school.It", " at 5.30", " @ 3.99", " @ home.Then")),
         joined(pick(25, "version ", "section ", "build "), octet(10), ".", octet(11), ".", octet(12), ".", number(13, 3)),
         joined(pick(26, "order ", "serial ", "", "isbn "), pick(27, wrong_card, grouped(wrong_card))),
         joined(pick(28, "part ", "ref ", "invoice ", "ticket #"), number(29, 3), "-", number(30, 3), pick(31, "-", ""), number(32, 4)),
@@ -197,10 +201,16 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     return spark.range(0, count, 1, 4).select("id", text.alias("text"), label.cast("int").alias("label"))
 
 
+def _may_hold(text: Column, has_digits: Column) -> dict[str, Column]:
+    """Whether a text has the signs that every match of a kind's generator contains."""
+    written_at = text.rlike(r"(?:[(\[{](?:at|AT)[)\]}] ?| at | @ ?|@ )[A-Za-z0-9-]++(?: ?[(\[{](?:dot|DOT)[)\]}]| dot |\.)")
+    address = (has_digits & text.contains(".")) | text.rlike("[0-9A-Fa-f]:[0-9A-Fa-f]{1,4}:")
+    return {"email": written_at, "ip": address, "card": has_digits, "phone": has_digits}
+
+
 def _proposals(text: Column, has_digits: Column) -> Column:
     """Spans of all generators; a text that lacks a format's signs is not searched for it."""
-    written_at = text.rlike(r" (?:at|@) ?[A-Za-z0-9-]+(?: [(]?dot|\.[A-Za-z]| ?[\[({])") | text.rlike(r"[\[({](?:at|AT)[\])}]")
-    worth = {"email": written_at, "ip": has_digits & text.rlike("[.:]"), "card": has_digits, "phone": has_digits}
+    worth = _may_hold(text, has_digits)
     return F.concat(*[_tagged(kind, F.when(worth[kind], matches(text, PROPOSAL_PATTERNS[kind])).otherwise(_no_spans())) for kind in KINDS])
 
 
@@ -255,7 +265,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Both are arrays of ``start``, ``kind`` (its place in ``KINDS``), ``stop`` and ``value``,
     ordered; positions count characters and ``stop`` is exclusive. A proposal is added
-    where the model selects it and it overlaps neither a base span nor a selected proposal
+    where it is a plain address or the model selects it, and it overlaps neither a base span nor a selected proposal
     with an earlier place. Null and empty texts have no spans. All rows and columns stay; columns
     with the names of the new ones are replaced.
     """
@@ -265,7 +275,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def selected(span: Column) -> Column:
         least = reduce(lambda rest, k: F.when(span["kind"] == KINDS.index(k), model.thresholds[k]).otherwise(rest), KINDS, F.lit(2.0))
-        return model.score(_features(span, text)) >= least
+        plain = (span["kind"] == KINDS.index("email")) & span["value"].rlike(PLAIN_ADDRESS)
+        return plain | (model.score(_features(span, text)) >= least)
 
     def overlaps(a: Column, b: Column) -> Column:
         return (a["start"] < b["stop"]) & (b["start"] < a["stop"])

@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cleanstar.llm import pii, runs
 from cleanstar.sources.tables import read_table
@@ -75,6 +76,34 @@ def test_model_adds_what_plain_formats_miss(documents, model):
     assert spans[2] == [""]
 
 
+# Addresses made up for the test, each with what the whole text should become.
+WRITTEN_OUT = {
+    "john@ example.com": "[EMAIL]",
+    "ann@ firm dot de": "[EMAIL]",
+    "li at vip.163.com": "[EMAIL]",
+    "write to bob @example.org, thanks": "write to [EMAIL], thanks",
+    "we arrived at 5.30 today": "we arrived at 5.30 today",
+    "ten pens @ 3.99 each": "ten pens @ 3.99 each",
+}
+
+
+def test_addresses_without_other_signs_in_the_text_are_redacted(documents, model):
+    rows = pii.redact(documents(list(WRITTEN_OUT)), model).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == list(WRITTEN_OUT.values())
+
+
+def test_no_generator_finds_more_without_its_prefilter(documents):
+    ats = ["@ ", " @", " @ ", " at ", "(at)", " [AT] ", "{at} "]
+    dots = [".", " dot ", "(dot)", " [DOT] "]
+    texts = [f"a{at}b{dot}c" for at in ats for dot in dots] + [f"x a{at}1-2{dot}163{dot}com y" for at in ats for dot in dots]
+    texts += ["fe:ed:be:ef:ab:cd:ef:aa", "1:2:3:4:5:6:7:8", "1 . 2 . 3 . 4", "4111/1111/1111/1111", "(555)5550199", *ODD_TEXTS[1:]]
+    text = F.col("text")
+    searched = F.concat(*[pii._tagged(kind, pii.matches(text, pii.PROPOSAL_PATTERNS[kind])) for kind in pii.KINDS])
+    rows = documents(texts).select("text", pii._proposals(text, text.rlike("[0-9]")).alias("found"), searched.alias("searched")).collect()
+    assert [r.text for r in rows if r.found != r.searched] == []
+    assert all(r.searched for r in rows[: len(ats) * len(dots) * 2 + 5])
+
+
 def test_redaction_covers_spans_and_keeps_rows(documents, model):
     docs = documents(["mail ann@example.com now", None, "", "+1 (269) 555-3296 4111111111111111 x"], ids=[1, 1, None, 4])
     rows = pii.redact(docs, model).collect()
