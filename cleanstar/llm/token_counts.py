@@ -3,16 +3,20 @@
 The count of a prefix that ends with a word is the count of the prefix before that
 word plus the word's own tokens, since no token spans white space. One pass over a
 text therefore gives the exact count at every word end; a prefix that ends inside a
-word adds the tokens of that word's part. Truncation points and budgets are read
+word adds the tokens of that word's part. For a long word these follow from a forward
+pass: the last token of a prefix leads back to the count of a shorter one. Truncation points and budgets are read
 from these counts, and a text is never encoded twice.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,50 @@ _SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 _WORD = re.compile(f"[^{_SPACES}]+")
 
 
+#: Words up to this length are cut by encoding all their prefixes in one call.
+SHORT_WORD = 256
+
+
+class _MergedPrefixes:
+    """Token counts of the prefixes of a run of bytes, for ranked merges with a word-end sign."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        model = settings["model"]
+        self._end = model["end_of_word_suffix"] or ""
+        self._vocabulary = set(model["vocab"])
+        self._ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(model["merges"])}
+        self.added = [token["content"] for token in settings["added_tokens"]]
+        self.longest = max(map(len, self._vocabulary))
+        self._stays_apart = lru_cache(1 << 18)(self._merges_to_pair)
+
+    def _merges_to_pair(self, left: str, right: str, end: str) -> bool:
+        symbols = [*left, *right[:-1], right[-1] + end]
+        while len(symbols) > 1:
+            rank, place = min((self._ranks.get(pair, len(self._ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
+            if rank == len(self._ranks):
+                break
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        return symbols == ([left, right + end] if left else [right + end])
+
+    def _last_start(self, run: str, stop: int, last: list[str], end: str) -> int:
+        for start in range(max(0, stop - self.longest), stop):
+            piece = run[start:stop]
+            if piece + end in self._vocabulary and self._stays_apart(last[start], piece, end):
+                return start
+        raise ValueError(f"the vocabulary has no encoding for {run[:stop][-40:]!r}")
+
+    def counts(self, run: str, stops: Iterable[int]) -> list[int]:
+        """The tokens of ``run`` up to each of the stops, as if the word ended there."""
+        last, counts = [""], [0]  # of the first n bytes, where the word goes on
+        for stop in range(1, len(run) + 1):
+            start = self._last_start(run, stop, last, "")
+            last.append(run[start:stop])
+            counts.append(counts[start] + 1)
+        return [counts[self._last_start(run, stop, last, self._end)] + 1 for stop in stops]
+
+
 class PrefixTokenCounter:
     """Counts the tokens of prefixes as the given tokenizer does.
 
@@ -44,6 +92,8 @@ class PrefixTokenCounter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, int] = {}
+        self._path = path
+        self._merged: _MergedPrefixes | None = None
 
     def _encoded_lengths(self, words: list[str]) -> list[int]:
         return [len(e.ids) for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -65,6 +115,21 @@ class PrefixTokenCounter:
         """The count of the prefix up to the end of each word; all words must be learned."""
         return np.cumsum(np.fromiter(map(self._known.__getitem__, words), np.int64, len(words)))
 
+    def _counts_inside(self, word: str) -> list[int] | None:
+        """The count at every character of a word; None if a prefix is not normalized like the word."""
+        plain = self._tokenizer.normalizer.normalize_str(word)
+        if len(plain) != len(word) or not is_normalized("NFC", word) or any(token in word for token in self._merged.added):
+            return None
+        counts: list[int] = []
+        for run, (start, stop) in self._tokenizer.pre_tokenizer.pre_tokenize_str(plain):
+            before = counts[-1] if counts else 0
+            stops = np.cumsum([len(c.encode()) for c in plain[start:stop]]).tolist()
+            inside = self._merged.counts(run, stops)
+            if run[0] == "'" and run[1:].isalpha():  # a contraction is one only when it is whole
+                inside[:-1] = range(1, len(inside))
+            counts.extend(before + count for count in inside)
+        return counts
+
     def longest_prefix(self, text: str, counts: np.ndarray, budget: int) -> int:
         """The most characters of ``text`` whose tokens fit the budget."""
         if not len(counts) or counts[-1] <= budget:
@@ -73,6 +138,13 @@ class PrefixTokenCounter:
         word = next(islice(_WORD.finditer(text), over, None))
         left = budget - (int(counts[over - 1]) if over else 0)
         part = word.group()
+        if len(part) > SHORT_WORD:
+            self._merged = self._merged or _MergedPrefixes(self._path)
+            # A token holds so many bytes at most; composing can join characters to fewer bytes, never to half.
+            part = part[: 2 * (left + 1) * self._merged.longest]
+            ends = self._counts_inside(part)
+            if ends is not None:
+                return word.start() + max((end for end, count in enumerate(ends, 1) if count <= left), default=0)
         for start in range(len(part) - 1, 0, -256):
             ends = range(start, max(0, start - 256), -1)
             for end, count in zip(ends, self._encoded_lengths([part[:e] for e in ends]), strict=True):

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,20 @@ def test_every_prefix_and_truncation(spark, documents):
     assert text[: row.fitting_chars].rstrip() == text[:fitting].rstrip()
 
 
+@pytest.mark.parametrize("text", ["unbelievable-things'll1234!!'re" * 12, "汉字分词很有趣，สวัสดีครับ" * 20, "QmFzZTY0+/x9Zw==" * 20, "é😀naïve" * 40])
+def test_counts_inside_a_long_word_equal_the_library(text):
+    COUNTER.longest_prefix(text, np.array([count(text)]), 5)
+    assert COUNTER._counts_inside(text) == [count(text[:end]) for end in range(1, len(text) + 1)]
+
+
+def test_unbroken_text_of_a_million_characters(documents):
+    text = ("QmFzZTY0IGlzIG5vdCB0ZXh0" * 42_000)[:1_000_000]
+    row = token_counts.count_prefix_tokens(documents([text]), PATH, 2048).first()
+    assert row.over_limit
+    assert count(text[: row.fitting_chars]) <= 2048
+    assert all(count(text[: row.fitting_chars + more]) > 2048 for more in range(1, 40))
+
+
 def test_nulls_repeats_and_empty_tables(spark, documents):
     docs = documents([None, "", "two words", "two words"], ids=[1, None, 3, 3])
     rows = token_counts.count_prefix_tokens(docs, PATH, 2048).collect()
