@@ -40,6 +40,7 @@ ENRICHED_TABLE = "motor_policies_enriched"
 HIGH_QUALITY_TABLE = "motor_policies_high_quality"
 CSV_AUDIT_TABLE = "policy_csv_changes"
 CSV_QUARANTINE_TABLE = "policy_csv_quarantine"
+CSV_REJECTED_TABLE = "policy_csv_rejected"
 CSV_PARSED_TABLE = "policy_csv_parsed"
 CSV_STAGED_TABLE = "policy_csv_cleaned_staged"
 
@@ -253,13 +254,15 @@ def run_csv_folder_load(
     """Parse a folder of delivered CSV files, enrich and clean the rows, and load the warehouse.
 
     Files that were sent again load once. Malformed lines go to the quarantine table.
-    Rows without a customer ID or contract start stay in the high-quality table only.
+    Rows without a customer ID or contract start are not loaded; they go to a table of
+    rejected rows. ``file_name`` and ``line_no`` tell where each row was delivered.
     """
     lines = drop_resent_files(read_delivered_lines(store.spark, csv_folder, fresh_root(store.spark, "delivered-lines")))
     parsed = parse_csv_lines(lines, file_count=lines.where("line_no = 1").count())
     store.write(CSV_PARSED_TABLE, parsed.checked)
     parsed = ParsedLines(store.read(CSV_PARSED_TABLE))
     store.write(CSV_QUARANTINE_TABLE, parsed.quarantined)
-    rows = type_delivered_rows(parsed.accepted.drop("file_name", "line_no"))
+    rows = type_delivered_rows(parsed.accepted)
     store.write(HIGH_QUALITY_TABLE, clean_table(enrich(rows, name_pool, keying), clock))
+    store.write(CSV_REJECTED_TABLE, store.read(HIGH_QUALITY_TABLE).where(f"not ({LOADABLE})"))
     return run_load_warehouse(store, clock, accept=LOADABLE)

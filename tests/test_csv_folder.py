@@ -5,9 +5,10 @@ import pathlib
 import pytest
 from run_date import AS_OF
 
-from cleanstar.plans import runs
+from cleanstar.clock import RunClock
+from cleanstar.plans import jobs, runs
 from cleanstar.sources.delivered_files import drop_resent_files, read_delivered_lines
-from cleanstar.sources.tables import fresh_root
+from cleanstar.sources.tables import TableStore, fresh_root
 
 
 @pytest.fixture
@@ -41,6 +42,15 @@ def test_folder_loads_by_each_header(spark, scratch, small_tables):
     assert sorted((r.customer_id, str(r.Date_start_contract), float(r.Premium), r.Lapse) for r in fact) == [(7, "2020-04-03", 12.5, 1), (7, "2021-05-06", 3.0, None)]
 
 
+def test_rows_that_cannot_load_are_kept_with_their_place(spark, scratch, small_tables):
+    # Made up for the test: a row without an ID and one with an unreadable start.
+    pathlib.Path(scratch, "one.csv").write_text("ID,Date_start_contract\n7,03/04/2020\n,03/04/2020\n8,never\n")
+    store = TableStore(spark, fresh_root(spark, "warehouse"))
+    jobs.run_csv_folder_load(store, scratch, runs._name_pool(spark, small_tables), RunClock.of(AS_OF))
+    rejected = store.read(jobs.CSV_REJECTED_TABLE).orderBy("line_no").collect()
+    assert [(r.file_name.rsplit("/", 1)[1], r.line_no, r.ID) for r in rejected] == [("one.csv", 3, None), ("one.csv", 4, 8)]
+
+
 def test_an_id_has_the_identity_of_the_policy_table(spark, scratch, small_tables):
     known = runs.synthetic_identity_map(spark, small_tables).where("ID is not null").first()
     pathlib.Path(scratch, "one.csv").write_text(f"ID,Date_start_contract\n{known.ID},2020-01-02\n")
