@@ -156,7 +156,7 @@ def stamp_policy_lineage(spark, tables_dir, as_of=None) -> DataFrame:
 
 
 def clean_policies_file_profile(spark, tables_dir, as_of=None, seed=42, locale="en_US") -> DataFrame:
-    raw = raw_policies(spark, tables_dir)
+    raw = raw_policies(spark, tables_dir, spread=True)
     return jobs.clean_file_with_identity(raw, _name_pool(spark, tables_dir), RunClock.of(as_of), _keying(seed, locale))
 
 

@@ -26,24 +26,30 @@ log = logging.getLogger(__name__)
 
 _COMMIT_MARKER = "_SUCCESS"
 
+#: Spark's default for ``spark.sql.files.maxPartitionBytes``.
+DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read the input table ``name`` from ``folder``.
 
-    With ``spread``, a table that scans in less than a quarter as many splits as the
-    cluster has task slots (one stored as a single row group, say) is dealt round-robin
-    to all slots, so that costly work on each row uses every core. Any other table is
-    read as it is, and nothing is shuffled.
+    With ``spread``, a table smaller than one default scan split is dealt round-robin to
+    all task slots, so that costly work on each row uses every core, however few files or
+    row groups hold it. That shuffle is always small. A larger table is read as it is, in
+    many splits, and nothing is shuffled.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if not spread:
-        return df
     slots = spark.sparkContext.defaultParallelism
-    if 4 * df.rdd.getNumPartitions() < slots:
+    if spread and slots > 1 and _stored_bytes(df) < DEFAULT_SPLIT_BYTES:
         return df.repartition(slots)
     return df
 
 
+def _stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` scans, as Spark's file index has listed them."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
 

@@ -1,3 +1,7 @@
+import os
+
+from pyspark.sql import functions as F
+
 from cleanstar.plans import runs
 from run_date import AS_OF
 
@@ -31,3 +35,14 @@ def test_csv_lines_are_split_once(spark, medium_tables):
         # One step for the data lines and one for the header line of each file.
         assert plan.count("FileScan") == 2
         assert len([step for step in plan.split("\n") if "regexp_extract_all" in step]) == 2
+
+
+def test_small_tables_are_cleaned_on_every_task_slot(spark, data_root):
+    slots = spark.sparkContext.defaultParallelism
+    rows = runs.raw_policies(spark, os.path.join(data_root, "sf0.1"), spread=True)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == slots and max(sizes) < 2 * min(sizes)
+
+
+def test_previews_are_read_without_a_shuffle(spark, small_tables):
+    assert "RoundRobinPartitioning" not in _plan(runs.preview_policies(spark, small_tables))
