@@ -1,7 +1,7 @@
 """The operators with production settings, as functions of a folder of tables.
 
 Each function reads whole tables ``<folder>/<name>.parquet``: ``documents`` (``doc_id``,
-``text``), ``labels``, ``pages`` and ``embeddings``.
+``text``), ``labels``, ``pages``, ``embeddings`` and ``benchmark`` (``text``).
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanstar.llm import ann, packing, pieces, pii, quality, simhash, token_counts, topk, url_filter, warc
+from cleanstar.llm import ann, best_fit, importance, packing, pieces, pii, quality, simhash, token_counts, topk, url_filter, warc
 from cleanstar.llm.batches import tokenizer_file
 from cleanstar.sources.tables import fresh_root, read_table
 
@@ -95,3 +95,14 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty highest inner products for every twentieth vector, exactly."""
     return topk.search_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into as few sequences as can be, cut only where one exceeds a sequence."""
+    docs = _table(spark, folder, "documents")
+    return best_fit.pack_whole_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"), WINDOW_TOKENS, end_id=0)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return importance.resample(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10)
