@@ -29,8 +29,8 @@ from cleanstar.operators import audit, warehouse
 from cleanstar.operators.checks import require_columns
 from cleanstar.operators.identity import attach_identity
 from cleanstar.plans import profiles
-from cleanstar.sources import csv_files
-from cleanstar.sources.csv_lines import ParsedLines, parse_csv_lines
+from cleanstar.sources import csv_files, csv_types
+from cleanstar.sources.csv_lines import ParsedLines, file_headers, parse_csv_lines
 from cleanstar.sources.delivered_files import drop_resent_files, read_delivered_lines
 from cleanstar.sources.tables import TableStore, fresh_root
 
@@ -43,6 +43,8 @@ CSV_QUARANTINE_TABLE = "policy_csv_quarantine"
 CSV_REJECTED_TABLE = "policy_csv_rejected"
 CSV_PARSED_TABLE = "policy_csv_parsed"
 CSV_STAGED_TABLE = "policy_csv_cleaned_staged"
+CSV_TYPED_TABLE = "delivered_csv_typed"
+CSV_TYPES_TABLE = "delivered_csv_types"
 
 
 @dataclass(frozen=True)
@@ -266,3 +268,31 @@ def run_csv_folder_load(
     store.write(HIGH_QUALITY_TABLE, clean_table(enrich(rows, name_pool, keying), clock))
     store.write(CSV_REJECTED_TABLE, store.read(HIGH_QUALITY_TABLE).where(f"not ({LOADABLE})"))
     return run_load_warehouse(store, clock, accept=LOADABLE)
+
+
+def run_typed_csv_load(store: TableStore, lines: DataFrame) -> None:
+    """Load delivered CSV files, whatever their columns, into a table with inferred column types.
+
+    Writes the accepted rows, each column in the narrowest type that holds all of its
+    values, the quarantined lines, and a report of the types: for each column and type of
+    value its column's type, a count and the first such value.
+    """
+    headers = file_headers(lines)
+    columns = csv_types.header_columns(headers)
+    store.write(CSV_PARSED_TABLE, parse_csv_lines(lines, columns, file_count=headers.count()).checked)
+    parsed = ParsedLines(store.read(CSV_PARSED_TABLE))
+    store.write(CSV_QUARANTINE_TABLE, parsed.quarantined)
+    store.write(CSV_TYPES_TABLE, csv_types.profile_values(parsed.accepted, headers, columns))
+    found: dict[str, list[str]] = {name: [] for name in columns}
+    for row in store.read(CSV_TYPES_TABLE).select("column_name", "value_type").collect():
+        found[row["column_name"]].append(row["value_type"])
+    store.write(CSV_TYPED_TABLE, csv_types.typed_rows(parsed.accepted, {name: csv_types.merged_type(types) for name, types in found.items()}))
+
+
+def csv_type_report(store: TableStore) -> DataFrame:
+    """The types that the last typed load found, with the values that forced them."""
+    profile, typed = store.read(CSV_TYPES_TABLE), store.read(CSV_TYPED_TABLE)
+    types = store.spark.createDataFrame(typed.drop("file_name", "line_no").dtypes, "column_name string, column_type string")
+    return profile.join(F.broadcast(types), "column_name").select(
+        "column_name", "column_type", "value_type", "value_count", "first_file", "first_line", "first_value"
+    )

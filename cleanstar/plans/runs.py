@@ -383,6 +383,16 @@ def ingest_policy_csv_files(spark, tables_dir) -> DataFrame:
     return parse_csv_lines(lines, file_count=lines.where("line_no = 1").count()).accepted
 
 
+def load_csv_with_inferred_types(spark, tables_dir, root=None) -> DataFrame:
+    """Load the delivered files with column types from all their values; return the types and what forced them.
+
+    The typed table itself lies under ``root`` as ``delivered_csv_typed``.
+    """
+    store = TableStore(spark, root or fresh_root(spark, "typed-csv"))
+    jobs.run_typed_csv_load(store, _csv_lines(spark, tables_dir))
+    return jobs.csv_type_report(store)
+
+
 def quarantined_csv_lines(spark, tables_dir) -> DataFrame:
     lines = _csv_lines(spark, tables_dir)
     return parse_csv_lines(lines, file_count=lines.where("line_no = 1").count()).quarantined
