@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanstar.clock import RunClock
+from cleanstar.functions.hashing import row_digest
 from cleanstar.functions.identity import IdentityKeying
 from cleanstar.operators import warehouse
 from cleanstar.operators.warehouse import WarehouseColumn
@@ -42,9 +43,8 @@ MERGED_FACT = replace(
 
 
 def _record(rows: DataFrame) -> Column:
-    """A digest of all columns that versions of a record share, in whatever order they come."""
-    shared = [F.col(c) + 0.0 if t == "double" else F.col(c) for c, t in sorted(rows.dtypes) if c not in ("Ingest_ts", "Premium")]
-    return F.sha2(F.to_json(F.array(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(shared)]))), 256)
+    """A digest of all columns that versions of a record share."""
+    return row_digest(rows, [c for c in rows.columns if c not in ("Ingest_ts", "Premium")])
 
 
 def merge_policy_rows(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cleanstar.clock import RunClock
 from cleanstar.operators import warehouse
+from cleanstar.operators.asof import on_record
 from cleanstar.operators.warehouse import TableSpec, WarehouseColumn
 from cleanstar.sources.named_tables import NamedTables
 
@@ -55,6 +56,17 @@ def _changes(states: DataFrame, *keys: str) -> DataFrame:
     return states.withColumn("_previous", previous).where(~F.col("state").eqNullSafe(F.col("_previous"))).drop("_previous")
 
 
+def policies_at_start(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fact row with what its customer had on record at the start of the contract.
+
+    If the customer's first data landed later, they are taken and ``known_at_start`` is false.
+    """
+    keys = ["customer_id", "Date_start_contract"]
+    values = on_record(fact, history, *keys, "valid_from", TRACKED).withColumnRenamed("known", "known_at_start")
+    policies = fact.select("customer_id", "vehicle_id", "Date_start_contract", "Date_last_renewal", "Type_risk", "Premium")
+    return policies.join(values, keys).select(*policies.columns, *TRACKED, "valid_from", "known_at_start")
+
+
 def flat_policies(fact: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each fact row with the current attributes of its customer and its vehicle.
 

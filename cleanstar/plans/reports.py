@@ -133,6 +133,50 @@ def date_layout_usage(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+_DAY_FIRST, _MONTH_FIRST = (
+    tuple(layout for layout in dates.TABLE_LAYOUTS if layout.name in names) for names in (("%d/%m/%Y", "%d-%m-%Y"), ("%m/%d/%Y", "%m-%d-%Y"))
+)
+
+
+def dates_against_habit(raw: DataFrame, columns: Sequence[str], loader: str = "Updated_by") -> DataFrame:
+    """Ambiguous dates, read day first, of loaders that otherwise write the month first.
+
+    A date with a day above 12 tells the order its loader used. Only loaders whose telling
+    dates mostly have the month first are listed, with their votes. Texts are counted by
+    loader before they are parsed, so a loader with very many rows costs no more than others.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
+    texts = raw.where(F.col(loader).isNotNull()).select(loader, F.inline(pairs)).where("raw_value is not null")
+    counted = texts.groupBy(loader, "column_name", "raw_value").agg(F.count("*").alias("occurrences"))
+    day_first, month_first = (dates.parse_date(F.col("raw_value"), layouts) for layouts in (_DAY_FIRST, _MONTH_FIRST))
+    read = counted.withColumns({"read_as": day_first, "habit_date": month_first})
+    votes = read.groupBy(loader).agg(
+        F.coalesce(F.sum(F.when(F.col("habit_date").isNull() & F.col("read_as").isNotNull(), F.col("occurrences"))), F.lit(0)).alias("day_first"),
+        F.coalesce(F.sum(F.when(F.col("read_as").isNull() & F.col("habit_date").isNotNull(), F.col("occurrences"))), F.lit(0)).alias("month_first"),
+    )
+    # A null on either side, or equal dates, fails the comparison.
+    return read.where("read_as <> habit_date").join(votes.where("month_first > day_first"), loader).select(
+        loader, "column_name", "raw_value", "occurrences", "read_as", "habit_date", "day_first", "month_first"
+    )
+
+
+def loss_ratios(mart: DataFrame, by: Sequence[str] = ("Distribution_channel", "Type_risk", "Area")) -> DataFrame:
+    """Claims cost against premium for every combination of the ``by`` columns, with all subtotals.
+
+    ``grouped_by`` tells which columns a row is grouped by; the others are null in it.
+    """
+    amount = "decimal(20,2)"
+    totals = mart.cube(*by).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by]).alias("grouped_by"),
+        F.count("*").alias("policies"),
+        F.sum("Premium").cast(amount).alias("premium"),
+        F.sum("Cost_claims_current_year").cast(amount).alias("claims_cost"),
+        F.sum("N_claims_current_year").cast("bigint").alias("claims"),
+    )
+    ratio = F.when(F.col("premium") != 0, F.col("claims_cost").cast("double") / F.col("premium").cast("double"))
+    return totals.select("grouped_by", *by, "policies", "premium", "claims_cost", "claims", ratio.alias("loss_ratio"))
+
+
 def customers_with_conflicting_attributes(dim_customer: DataFrame) -> DataFrame:
     """Customer IDs with two or more dimension rows, and how many distinct attribute values they hold."""
     return (

@@ -499,17 +499,56 @@ def vehicle_dimension_current(spark, tables_dir, as_of=None, seed=42, locale="en
     return store.read(spec.name)
 
 
-def customer_dimension_history(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
-    """Birth date, licence date and area of each customer, from when to when."""
-    as_of = RunClock.of(as_of)
+def _cleaned_with_landing(spark, tables_dir, as_of, seed, locale) -> DataFrame:
+    """Cleaned policy rows with the time at which each ``landed``."""
     # Cleaning rewrites columns of a time type, so the landing time is carried in a struct.
     landed = raw_policies(spark, tables_dir, spread=True).withColumn("landed", F.struct(F.col("Ingest_ts").alias("at")))
     cleaned = jobs.clean_table(jobs.enrich(landed, _name_pool(spark, tables_dir), _keying(seed, locale)), as_of)
+    return cleaned.withColumn("landed", F.col("landed.at"))
+
+
+def customer_dimension_history(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    """Birth date, licence date and area of each customer, from when to when."""
+    as_of = RunClock.of(as_of)
     store = TableStore(spark, root or fresh_root(spark, "customer-history"))
-    store.write("customer_dimension_history", mart.customer_history(cleaned.withColumn("landed", F.col("landed.at")), as_of))
+    store.write("customer_dimension_history", mart.customer_history(_cleaned_with_landing(spark, tables_dir, as_of, seed, locale), as_of))
     return store.read("customer_dimension_history")
 
 
+def policies_with_customer_at_start(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    """Each policy with its customer's data as they were on record when the contract started."""
+    as_of = RunClock.of(as_of)
+    store = TableStore(spark, root or fresh_root(spark, "customer-at-start"))
+    store.write(jobs.HIGH_QUALITY_TABLE, _cleaned_with_landing(spark, tables_dir, as_of, seed, locale))
+    cleaned = store.read(jobs.HIGH_QUALITY_TABLE)
+    fact = warehouse.build_table(cleaned, warehouse.FACT_POLICY_ACTIVITY, as_of)
+    return mart.policies_at_start(fact, mart.customer_history(cleaned, as_of))
+
+
+def load_keyed_star_schema(spark, tables_dir, as_of=None, seed=42, locale="en_US", root=None) -> DataFrame:
+    """Load the star schema with integer keys; return the fact joined to both dimensions by key."""
+    from cleanstar.plans import keyed
+
+    as_of = RunClock.of(as_of)
+    store = TableStore(spark, root or fresh_root(spark, "keyed-star"))
+    keyed.load_keyed_star(store, cleaned_policies(spark, tables_dir, as_of, seed, locale), as_of)
+    return keyed.joined_star(store)
+
+
+def customers_by_landing_period(spark, tables_dir, root=None) -> DataFrame:
+    """Distinct customers by month, year and to date, from stored summaries of each landing day."""
+    from cleanstar.plans import landing_sketches
+
+    store = TableStore(spark, root or fresh_root(spark, "landing-days"))
+    landing_sketches.add_landed_rows(store, raw_policies(spark, tables_dir))
+    return landing_sketches.customers_by_month(store)
+
+
+def dates_against_loader_habit(spark, tables_dir) -> DataFrame:
+    """Ambiguous dates that were read day first although their loader writes the month first."""
+    return reports.dates_against_habit(raw_policies(spark, tables_dir), _date_columns(spark, tables_dir))
+
+
 def publish_policy_mart(
     spark, tables_dir, as_of=None, seed=42, locale="en_US", database=None, root=None, new_schema=False
 ) -> DataFrame:
@@ -526,6 +565,18 @@ def publish_policy_mart(
     )
 
 
+def loss_ratio_report(spark, tables_dir, database=None, **options) -> DataFrame:
+    """Claims cost against premium with all subtotals, from the mart stored in ``database``.
+
+    The stored mart is read as it is, and ``tables_dir`` isn't touched. Only without a
+    ``database`` is a new one published first, with ``options`` as in :func:`publish_policy_mart`.
+    """
+    if database is None:
+        database = f"policies_{uuid.uuid4().hex[:12]}"
+        publish_policy_mart(spark, tables_dir, database=database, **options)
+    return reports.loss_ratios(spark.table(f"`{database}`.policy_mart"))
+
+
 def load_warehouse_from_csv_folder(
     spark, csv_folder, name_pool: DataFrame, as_of=None, seed=42, locale="en_US", root=None
 ) -> DataFrame:
