@@ -42,7 +42,7 @@ BATCH_COLUMN = "ingest_batch"
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _read_files(spark: SparkSession, source: str, schema: StructType | str, max_files_per_trigger: int | None):
+def read_landed_files(spark: SparkSession, source: str, schema: StructType | str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -71,7 +71,7 @@ def start_enrich_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every landed policy row, with its identity, to the enriched table at ``sink``."""
-    rows = _read_files(spark, source, schema, max_files_per_trigger)
+    rows = read_landed_files(spark, source, schema, max_files_per_trigger)
     return _to_file_sink(jobs.enrich(rows, name_pool, keying), sink, checkpoint, "enrich_policies")
 
 
@@ -87,7 +87,7 @@ def start_clean_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Enrich and clean (table profile) every landed policy row into the high-quality table."""
-    rows = _read_files(spark, source, schema, max_files_per_trigger)
+    rows = read_landed_files(spark, source, schema, max_files_per_trigger)
     cleaned = jobs.clean_table(jobs.enrich(rows, name_pool, keying), clock)
     return _to_file_sink(cleaned, sink, checkpoint, "clean_policies")
 
@@ -106,7 +106,7 @@ def start_fact_stream(
     Each batch is checked while it is written: a null in a NOT NULL column or an
     overflowing value fails the batch, and nothing of it is appended.
     """
-    cleaned = _read_files(spark, cleaned_source, cleaned_schema, max_files_per_trigger)
+    cleaned = read_landed_files(spark, cleaned_source, cleaned_schema, max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = warehouse.build_table(batch, warehouse.FACT_POLICY_ACTIVITY, clock, guard=True)
@@ -150,7 +150,7 @@ def start_csv_audit_stream(
     exactly one batch (the source's log), and a replayed batch overwrites its
     own partitions.
     """
-    lines = _read_files(spark, landing, LINES_SCHEMA, max_files_per_trigger)
+    lines = read_landed_files(spark, landing, LINES_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         file_count = batch.select("file_name").distinct().count()
