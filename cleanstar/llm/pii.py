@@ -4,8 +4,9 @@ Fixed formats give the base spans, which always count. Generators with high reca
 propose further spans, such as a phone number that touches other digits or an address
 written with ``(at)``. Boosted trees judge each proposal by its format and context, and
 a threshold for each kind, calibrated on examples held out from training, selects those
-that are added. An address with an at sign and a known ending is added in any case. The trees are trained with Spark on made-up examples and then written
-out as one expression, so scoring needs no shuffle.
+that are added. The trees are trained with Spark on made-up examples and then written
+out as one expression, so scoring needs no shuffle. The time for a text is in proportion
+to its length and its number of spans.
 """
 
 from __future__ import annotations
@@ -43,12 +44,14 @@ CONTEXT_WORDS = {
     "card": r"(?i)card|visa|credit|payment|paid",
     "phone": r"(?i)phone|tel|call|mobile|fax|dial",
 }
-#: An address with a space beside its at sign that needs no judgement: it ends like a domain.
-PLAIN_ADDRESS = r"@.*[^A-Za-z](?:(?i:com|org|net|edu|gov|info|io)|[a-z]{2})$"
+#: Words that stand before "at" in plain sentences, not names of mailboxes.
+PLAIN_WORDS = r"(?i)^(?:arrived|available|dinner|found|hosted|is|look(?:s|ed|ing)?|lunch|met|more|online|open|read|stay(?:s|ed)?|us|was)\b"
 DECOY_WORDS = r"(?i)version|order|invoice|isbn|part|serial|section|ref|build|ticket|[=#/*]\s*$"
-TREES, DEPTH, EXAMPLES = 8, 3, 4000
+TREES, DEPTH, EXAMPLES = 12, 4, 6000
 #: Of the proposals above a threshold, this share must be right on held-out examples.
 PRECISION = 0.98
+#: Items of an array that are worked on together where results build on the ones before.
+BLOCK = 300
 
 
 def _digits(value: Column) -> Column:
@@ -79,29 +82,77 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+_SPAN = "start:int,stop:int,value:string,before:string,after:string"
+
+
 def _no_spans() -> Column:
-    return F.array().cast("array<struct<start:int,stop:int,value:string>>")
+    return F.array().cast(f"array<struct<{_SPAN}>>")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """An array in parts of ``BLOCK`` items."""
+    numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _running(values: Column, first: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integer ``values``, ``first`` combined with all values before it.
+
+    Spark copies what an aggregate has built so far at every step. So each block is reduced
+    by itself, and only then filled in, which keeps these copies short.
+    """
+
+    def onward(start: Column, part: Column) -> Column:
+        found = F.aggregate(part, F.array(start), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v))))
+        return F.slice(found, F.lit(1), F.size(part))
+
+    def fill(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda part: F.aggregate(part, F.lit(first), lambda done, v: combine(done, v)))
+        return F.flatten(F.zip_with(_with(totals, lambda t: onward(F.lit(first), t)), blocks, onward))
+
+    return _with(_with(values, _blocks), fill)
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches in ``text``: an array of ``start``, ``stop`` (in characters, exclusive) and ``value``."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
+    """All matches in ``text``: an array of ``start``, ``stop`` (in characters, exclusive) and ``value``.
 
-    def step(done: Column, pair: Column) -> Column:
-        begins = done["at"] + pair["gap"]
-        ends = begins + F.length(pair["value"])
-        span = F.struct(begins.alias("start"), ends.alias("stop"), pair["value"].alias("value"))
-        return F.struct(ends.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    For features, ``before`` holds the last characters from the match before on, and
+    ``after`` the next two.
+    """
+    none = F.array(F.lit(""))
+
+    def with_neighbours(both: Column) -> Column:
+        found, gaps, n = both["found"], both["gaps"], F.size(both["found"])
+        return F.arrays_zip(
+            F.slice(gaps, F.lit(1), n).alias("gap"), found.alias("value"),
+            F.slice(F.concat(none, found), F.lit(1), n).alias("last"),
+            F.slice(gaps, F.lit(2), n).alias("rest"), F.slice(F.concat(found, none), F.lit(2), n).alias("next"),
+        )
+
+    def span(pair: Column, at: Column) -> Column:
+        begins = at + F.length(pair["gap"])
+        return F.struct(
+            begins.alias("start"), (begins + F.length(pair["value"])).alias("stop"), pair["value"].alias("value"),
+            F.right(F.concat(pair["last"], pair["gap"]), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.concat(pair["rest"], pair["next"]), F.lit(2)).alias("after"),
+        )
+
+    def placed(pairs: Column) -> Column:
+        places = _running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"])), 0, lambda a, b: a + b)
+        return F.when(F.size(pairs) > 0, F.zip_with(pairs, places, span)).otherwise(_no_spans())
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda done: done["spans"])).otherwise(start["spans"])
+    both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    return _with(_with(both, with_neighbours), placed)
 
 
 def _tagged(kind: str, spans: Column) -> Column:
-    number = KINDS.index(kind)
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(number).alias("kind"), s["stop"].alias("stop"), s["value"].alias("value")))
+    number = F.lit(KINDS.index(kind)).alias("kind")
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), number, *[s[c].alias(c) for c in ("stop", "value", "before", "after")]))
 
 
 def _base_spans(kind: str, text: Column, has_digits: Column) -> Column:
@@ -112,15 +163,13 @@ def _base_spans(kind: str, text: Column, has_digits: Column) -> Column:
 
 FEATURES = (
     "kind", "n_digits", "n_chars", "luhn", "in_range", "separators", "brackets", "spaced", "prefixed",
-    "joined_before", "joined_after", "context", "decoy", "known_ending", "whole_address",
+    "joined_before", "joined_after", "context", "decoy", "known_ending", "whole_address", "written_dot", "half_joined", "plain_word",
 )
 
 
-def _features(span: Column, text: Column) -> dict[str, Column]:
+def _features(span: Column) -> dict[str, Column]:
     """Format and context of a proposed span, as numbers."""
-    value, kind = span["value"], span["kind"]
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    after = F.substring(text, span["stop"] + 1, F.lit(2))
+    value, kind, before, after = (span[c] for c in ("value", "kind", "before", "after"))
     context = reduce(lambda rest, k: F.when(kind == KINDS.index(k), before.rlike(CONTEXT_WORDS[k])).otherwise(rest), KINDS, F.lit(False))
     columns = {
         "kind": kind,
@@ -139,6 +188,10 @@ def _features(span: Column, text: Column) -> dict[str, Column]:
         # Two letters after a full stop can also begin a sentence.
         "known_ending": F.when(value.rlike(r"(?i)[^a-z](?:com|org|net|edu|gov|info|io)$"), 2).when(value.rlike(r"(?i)[^a-z][a-z]{2}$"), 1).otherwise(0),
         "whole_address": value.rlike(r"(?i)(?:@|[(\[{]at[)\]}]| dot ).*[^a-z](?:com|org|net|edu|gov|info|io|[a-z]{2})$"),
+        "written_dot": value.rlike(r"(?i) dot |[(\[{]dot"),
+        # A space on one side of the at sign only: "ann@ firm", but not "we met @ noon".
+        "half_joined": value.rlike(r"[^ ]@ | @[^ ]"),
+        "plain_word": value.rlike(PLAIN_WORDS),
     }
     return {name: column.cast("double") for name, column in columns.items()}
 
@@ -151,11 +204,12 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = EXAMPLES, first: int = 0) -> DataFrame:
     """Made-up texts with one piece of personal data or one look-alike each.
 
-    Columns ``id``, ``text`` and ``label`` (1 for personal data). The texts follow from
-    ``id`` alone, so training gives the same model every time.
+    Columns ``id`` (from ``first``), ``text``, ``label`` (1 for personal data) and
+    ``kind_of_example`` (its place in ``KINDS``). The texts follow from ``id`` alone, so
+    training gives the same model every time.
     """
     def draw(salt: int, size: int) -> Column:
         return F.pmod(F.xxhash64(F.col("id"), F.lit(salt)), F.lit(size))
@@ -188,9 +242,14 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
         joined(phone, pick(22, "", joined(" ", card))),
     )
     word = pick(23, "looking", "arrived", "we met", "stay", "open")
+    thing = pick(36, word, "ten pens", "the party", "two seats", "songs")
     false = pick(
         15,
-        joined(word, pick(24, " at noon.The", " at home.And", " at site.html", " at school.It", " at 5.30", " @ 3.99", " @ home.Then")),
+pick(
+            37,
+            joined(thing, pick(24, " at noon.The", " at home.And", " at site.html", " at school.It", " at 5.30", " @ 3.99", " @ home.Then", " @ noon.it", " @ home.we")),
+            joined(word, pick(38, " at example.com", " at firm.org", " at uni.de")),
+        ),
         joined(pick(25, "version ", "section ", "build "), octet(10), ".", octet(11), ".", octet(12), ".", number(13, 3)),
         joined(pick(26, "order ", "serial ", "", "isbn "), pick(27, wrong_card, grouped(wrong_card))),
         joined(pick(28, "part ", "ref ", "invoice ", "ticket #"), number(29, 3), "-", number(30, 3), pick(31, "-", ""), number(32, 4)),
@@ -198,7 +257,8 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     lead = pick(33, "The note says ", "and then ", "", "see also ", "of the ", "contact: ", "call ", "card ", "ip ")
     label = draw(34, 2)
     text = joined(lead, F.when(label == 1, real).otherwise(false), pick(35, ".", " and so on", "", ", thanks"))
-    return spark.range(0, count, 1, 4).select("id", text.alias("text"), label.cast("int").alias("label"))
+    kind = draw(15, 4).cast("int").alias("kind_of_example")
+    return spark.range(first, first + count, 1, 4).select("id", text.alias("text"), label.cast("int").alias("label"), kind)
 
 
 def _may_hold(text: Column, has_digits: Column) -> dict[str, Column]:
@@ -222,7 +282,7 @@ def train_span_model(spark: SparkSession, count: int = EXAMPLES) -> SpanModel:
     """
     texts = made_up_examples(spark, count).cache()
     spans = texts.select("id", "label", "text", F.explode(_proposals(F.col("text"), F.lit(True))).alias("span"))
-    rows = spans.select("id", "label", *[c.alias(n) for n, c in _features(F.col("span"), F.col("text")).items()])
+    rows = spans.select("id", "label", *[c.alias(n) for n, c in _features(F.col("span")).items()])
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).cache()
     held_out = F.col("id") % 5 == 0
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, maxBins=32, seed=7, checkpointInterval=-1).fit(rows.where(~held_out))
@@ -260,12 +320,41 @@ def _tree(node) -> Callable[[dict[str, Column]], Column]:
     return lambda features: F.when(features[name] <= limit, left(features)).otherwise(right(features))
 
 
+def _clear_of(spans: Column, taken: Column) -> Column:
+    """The ``spans`` that overlap none of the ``taken`` ones, found among sorted neighbours."""
+    nothing = F.lit(None).cast(_PROPOSED)
+    both = F.array_sort(F.concat(
+        F.transform(taken, lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop"), nothing.alias("span"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s.alias("span"))),
+    ))
+
+    def free(both: Column) -> Column:
+        stops = F.transform(both, lambda b: F.when(b["span"].isNull(), b["stop"]).otherwise(0))
+        starts = F.transform(F.reverse(both), lambda b: F.when(b["span"].isNull(), b["start"]).otherwise(_FAR))
+        reached, ahead = _running(stops, 0, F.greatest), F.reverse(_running(starts, _FAR, F.least))
+        room = F.zip_with(reached, ahead, lambda r, a: F.struct(r.alias("reached"), a.alias("ahead")))
+        return F.zip_with(both, room, lambda b, r: F.when((b["start"] >= r["reached"]) & (b["stop"] <= r["ahead"]), b["span"]))
+
+    return F.when((F.size(taken) > 0) & (F.size(spans) > 0), F.filter(_with(both, free), lambda s: s.isNotNull())).otherwise(spans)
+
+
+def _first_of_overlapping(spans: Column) -> Column:
+    """The ``spans``, which are sorted, without those that overlap one before them."""
+    reached = _running(F.transform(spans, lambda s: s["stop"]), 0, F.greatest)
+    first = F.filter(F.zip_with(spans, reached, lambda s, r: F.when(s["start"] >= r, s)), lambda s: s.isNotNull())
+    return F.when(F.size(spans) > 1, first).otherwise(spans)
+
+
+_FAR = 2**31 - 1
+_PROPOSED = f"struct<{_SPAN.replace('start:int,', 'start:int,kind:int,')}>"
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with ``base_spans`` and ``all_spans``.
 
     Both are arrays of ``start``, ``kind`` (its place in ``KINDS``), ``stop`` and ``value``,
     ordered; positions count characters and ``stop`` is exclusive. A proposal is added
-    where it is a plain address or the model selects it, and it overlaps neither a base span nor a selected proposal
+    where the model selects it, and it overlaps neither a base span nor a selected proposal
     with an earlier place. Null and empty texts have no spans. All rows and columns stay; columns
     with the names of the new ones are replaced.
     """
@@ -275,19 +364,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def selected(span: Column) -> Column:
         least = reduce(lambda rest, k: F.when(span["kind"] == KINDS.index(k), model.thresholds[k]).otherwise(rest), KINDS, F.lit(2.0))
-        plain = (span["kind"] == KINDS.index("email")) & span["value"].rlike(PLAIN_ADDRESS)
-        return plain | (model.score(_features(span, text)) >= least)
+        return model.score(_features(span)) >= least
 
-    def overlaps(a: Column, b: Column) -> Column:
-        return (a["start"] < b["stop"]) & (b["start"] < a["stop"])
+    def plain(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "kind", "stop", "value")]))
 
     kept = docs.drop("base_spans", "all_spans")
     marked = kept.withColumn("__digits", text.rlike("[0-9]"))
-    found = marked.select("*", F.array_sort(F.concat(*base)).alias("base_spans"), _proposals(text, digits).alias("__proposed"))
-    free = F.filter("__proposed", lambda p: ~F.exists("base_spans", lambda b: overlaps(p, b)))
-    chosen = found.withColumn("__free", free).withColumn("__chosen", F.array_sort(F.filter("__free", selected)))
-    first = F.filter("__chosen", lambda p: ~F.exists("__chosen", lambda o: overlaps(p, o) & (F.struct(o["start"], o["kind"]) < F.struct(p["start"], p["kind"]))))
-    return chosen.withColumn("all_spans", F.array_sort(F.concat("base_spans", first))).select(*kept.columns, "base_spans", "all_spans")
+    found = marked.select("*", F.array_sort(plain(F.concat(*base))).alias("base_spans"), _proposals(text, digits).alias("__proposed"))
+    free = found.withColumn("__free", _clear_of(F.col("__proposed"), F.col("base_spans")))
+    chosen = free.withColumn("__chosen", F.array_sort(F.filter("__free", selected)))
+    added = plain(_first_of_overlapping(F.col("__chosen")))
+    return chosen.withColumn("all_spans", F.array_sort(F.concat("base_spans", added))).select(*kept.columns, "base_spans", "all_spans")
 
 
 def count_kind(spans: str, kind: str) -> Column:
@@ -307,15 +395,22 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     Where spans overlap, the later one's rest is covered too. A null text stays null.
     """
     marks = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    text = F.col("text")
+    reached = _running(F.transform("all_spans", lambda span: span["stop"]), 0, F.greatest)
+    spans = F.zip_with("all_spans", reached, lambda s, r: F.struct(r.alias("at"), *[s[c].alias(c) for c in ("start", "stop", "kind")]))
+
+    def redact_block(part: Column) -> Column:
+        # Finding a place means counting from the start, so a block of spans gets its own piece of the text.
+        first = F.element_at(part, 1)["at"]
+        piece = F.array(F.substring(text, first + 1, F.element_at(part, -1)["start"] - first))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when(span["start"] >= done["at"], F.element_at(marks, span["kind"] + 1)).otherwise("")
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.concat(done["parts"], F.array(gap, mark)).alias("parts"))
+        def replaced(piece: Column, span: Column) -> Column:
+            gap = F.substring(piece, span["at"] - first + 1, F.greatest(span["start"] - span["at"], F.lit(0)))
+            return F.concat(gap, F.when(span["start"] >= span["at"], F.element_at(marks, span["kind"] + 1)).otherwise(""))
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+        return F.array_join(F.flatten(F.transform(piece, lambda p: F.transform(part, lambda span: replaced(p, span)))), "")
 
-    clean = F.when(F.size("all_spans") > 0, F.aggregate("all_spans", start, step, finish)).otherwise(F.col("text"))
+    rest = F.substring(text, F.array_max(F.transform("all_spans", lambda span: span["stop"])) + 1, F.length("text"))
+    clean = F.concat(F.array_join(F.transform(_with(spans, _blocks), redact_block), ""), rest)
+    clean = F.when(F.size("all_spans") > 0, clean).otherwise(text)
     return find_personal_data(docs, model).withColumn("text", clean).select(*docs.columns)

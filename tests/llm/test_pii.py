@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,8 @@ WRITTEN_OUT = {
     "write to bob @example.org, thanks": "write to [EMAIL], thanks",
     "we arrived at 5.30 today": "we arrived at 5.30 today",
     "ten pens @ 3.99 each": "ten pens @ 3.99 each",
+    "We met @ noon.it was late": "We met @ noon.it was late",
+    "Dinner @ home.we ate": "Dinner @ home.we ate",
 }
 
 
@@ -122,3 +125,29 @@ def test_documents_equal_a_plain_search(spark, data_root, folder):
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(expected)
         extra += len(set(row.spans.split(",")) - set(expected) - {""})
     assert extra < 50
+
+
+def test_precision_and_recall_on_separate_examples(spark, model):
+    # Other made-up examples than the trees have seen, each with one piece of personal data or one look-alike.
+    examples = pii.made_up_examples(spark, 2000, first=1_000_000)
+    found = pii.find_personal_data(examples, model).withColumnRenamed("kind_of_example", "kind")
+    of_kind = lambda spans: F.exists(spans, lambda s: s["kind"] == F.col("kind"))
+    # A look-alike in a plain format counts as personal data in any case, so only added spans can be wrong.
+    added = of_kind(F.array_except("all_spans", "base_spans"))
+    rows = found.groupBy("kind").agg(
+        F.count_if(of_kind("all_spans") & (F.col("label") == 1)).alias("found"), F.count_if(F.col("label") == 1).alias("real"),
+        F.count_if(added & (F.col("label") == 1)).alias("right"), F.count_if(added & (F.col("label") == 0)).alias("wrong"),
+    )
+    for r in rows.collect():
+        assert r.right >= 0.95 * (r.right + r.wrong), (pii.KINDS[r.kind], r)
+        assert r.found >= 0.85 * r.real, (pii.KINDS[r.kind], r)
+
+
+def test_many_spans_take_time_in_proportion(spark, documents, model):
+    n = 40_000
+    docs = documents(["ann@example.com " * n, "ann (at) example.com or " * n])
+    started = time.monotonic()
+    sizes = pii.find_personal_data(docs, model).select(F.size("all_spans")).collect()
+    assert [r[0] for r in sizes] == [n, n]
+    assert [len(r.text) for r in pii.redact(docs, model).collect()] == [8 * n, len("[EMAIL] or ") * n]
+    assert time.monotonic() - started < 120
