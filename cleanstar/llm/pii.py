@@ -396,9 +396,6 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
     marks = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     text = F.col("text")
-    reached = _running(F.transform("all_spans", lambda span: span["stop"]), 0, F.greatest)
-    spans = F.zip_with("all_spans", reached, lambda s, r: F.struct(r.alias("at"), *[s[c].alias(c) for c in ("start", "stop", "kind")]))
-
     def redact_block(part: Column) -> Column:
         # Finding a place means counting from the start, so a block of spans gets its own piece of the text.
         first = F.element_at(part, 1)["at"]
@@ -410,7 +407,11 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
         return F.array_join(F.flatten(F.transform(piece, lambda p: F.transform(part, lambda span: replaced(p, span)))), "")
 
-    rest = F.substring(text, F.array_max(F.transform("all_spans", lambda span: span["stop"])) + 1, F.length("text"))
-    clean = F.concat(F.array_join(F.transform(_with(spans, _blocks), redact_block), ""), rest)
-    clean = F.when(F.size("all_spans") > 0, clean).otherwise(text)
-    return find_personal_data(docs, model).withColumn("text", clean).select(*docs.columns)
+    def redacted(found: Column) -> Column:
+        reached = _running(F.transform(found, lambda span: span["stop"]), 0, F.greatest)
+        spans = F.zip_with(found, reached, lambda s, r: F.struct(r.alias("at"), *[s[c].alias(c) for c in ("start", "stop", "kind")]))
+        rest = F.substring(text, F.array_max(F.transform(found, lambda span: span["stop"])) + 1, F.length(text))
+        clean = F.concat(F.array_join(F.transform(_with(spans, _blocks), redact_block), ""), rest)
+        return F.when(F.size(found) > 0, clean).otherwise(text)
+
+    return find_personal_data(docs, model).withColumn("text", _with(F.col("all_spans"), redacted)).select(*docs.columns)
