@@ -4,8 +4,11 @@ The count of a prefix that ends with a word is the count of the prefix before th
 word plus the word's own tokens, since no token spans white space. One pass over a
 text therefore gives the exact count at every word end; a prefix that ends inside a
 word adds the tokens of that word's part. For a long word these follow from a forward
-pass: the last token of a prefix leads back to the count of a shorter one. Truncation points and budgets are read
-from these counts, and a text is never encoded twice.
+pass: the last token of a prefix leads back to the count of a shorter one. Truncation
+points and budgets are read from these counts, and a text is never encoded twice.
+
+A text is never cut inside a special token, nor between a letter and a separate accent
+that the tokenizer composes with it.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,17 @@ REMEMBERED_WORDS = 600_000
 _INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[^{_SPACES}]+")
+#: A character with the marks and Hangul vowels and finals after it, which composing may join to it.
+_CLUSTER = regex.compile(r"(?s).[\p{M}\u1160-\u11ff\U00016d63-\U00016d6a]*")
+
+
+def _units(text: str) -> Iterator[str]:
+    """The characters of a text, but those together that composing would join or reorder."""
+    if is_normalized("NFC", text):
+        yield from text
+        return
+    for cluster in _CLUSTER.findall(text):
+        yield from cluster if is_normalized("NFC", cluster) else [cluster]
 
 
 #: Words up to this length are cut by encoding all their prefixes in one call.
@@ -48,7 +63,6 @@ class _MergedPrefixes:
         self._end = model["end_of_word_suffix"] or ""
         self._vocabulary = set(model["vocab"])
         self._ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(model["merges"])}
-        self.added = [token["content"] for token in settings["added_tokens"]]
         self.longest = max(map(len, self._vocabulary))
         self._stays_apart = lru_cache(1 << 18)(self._merges_to_pair)
 
@@ -94,6 +108,10 @@ class PrefixTokenCounter:
         self._known: dict[str, int] = {}
         self._path = path
         self._merged: _MergedPrefixes | None = None
+        self._normal = self._tokenizer.normalizer.normalize_str
+        self._normal_length = lru_cache(1 << 16)(lambda unit: len(self._normal(unit)))
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
 
     def _encoded_lengths(self, words: list[str]) -> list[int]:
         return [len(e.ids) for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -115,11 +133,32 @@ class PrefixTokenCounter:
         """The count of the prefix up to the end of each word; all words must be learned."""
         return np.cumsum(np.fromiter(map(self._known.__getitem__, words), np.int64, len(words)))
 
-    def _counts_inside(self, word: str) -> list[int] | None:
-        """The count at every character of a word; None if a prefix is not normalized like the word."""
-        plain = self._tokenizer.normalizer.normalize_str(word)
-        if len(plain) != len(word) or not is_normalized("NFC", word) or any(token in word for token in self._merged.added):
-            return None
+    def _sections(self, word: str) -> list[str]:
+        """The parts of a word between special tokens, and those tokens at the odd places."""
+        return self._special.split(word)
+
+    def _cuts(self, word: str) -> list[int]:
+        """Where a word may be cut."""
+        units = [[part] if place % 2 else _units(part) for place, part in enumerate(self._sections(word))]
+        return list(accumulate(map(len, chain.from_iterable(units))))
+
+    def _counts_inside(self, word: str) -> list[int | None]:
+        """The count up to every character of a word; None where it may not be cut."""
+        self._merged = self._merged or _MergedPrefixes(self._path)
+        counts: list[int | None] = []
+        for place, section in enumerate(self._sections(word)):
+            before = counts[-1] if counts else 0
+            if place % 2:
+                counts += [*[None] * (len(section) - 1), before + 1]
+            elif section:
+                at, end = self._normal_counts(self._normal(section)), 0
+                for unit in _units(section):
+                    end += self._normal_length(unit)
+                    counts += [*[None] * (len(unit) - 1), before + at[end - 1]]
+        return counts
+
+    def _normal_counts(self, plain: str) -> list[int]:
+        """The count up to every character of a normalized text without special tokens."""
         counts: list[int] = []
         for run, (start, stop) in self._tokenizer.pre_tokenizer.pre_tokenize_str(plain):
             before = counts[-1] if counts else 0
@@ -139,18 +178,14 @@ class PrefixTokenCounter:
         left = budget - (int(counts[over - 1]) if over else 0)
         part = word.group()
         if len(part) > SHORT_WORD:
-            self._merged = self._merged or _MergedPrefixes(self._path)
             # A token holds so many bytes at most; composing can join characters to fewer bytes, never to half.
+            self._merged = self._merged or _MergedPrefixes(self._path)
             part = part[: 2 * (left + 1) * self._merged.longest]
-            ends = self._counts_inside(part)
-            if ends is not None:
-                return word.start() + max((end for end, count in enumerate(ends, 1) if count <= left), default=0)
-        for start in range(len(part) - 1, 0, -256):
-            ends = range(start, max(0, start - 256), -1)
-            for end, count in zip(ends, self._encoded_lengths([part[:e] for e in ends]), strict=True):
-                if count <= left:
-                    return word.start() + end
-        return word.start()
+            ends = enumerate(self._counts_inside(part), 1)
+        else:
+            cuts = self._cuts(part)
+            ends = zip(cuts, self._encoded_lengths([part[:end] for end in cuts]), strict=True)
+        return word.start() + max((end for end, count in ends if count is not None and count <= left), default=0)
 
 
 def count_prefix_tokens(docs: DataFrame, tokenizer_path: str, budget: int, keep_counts: bool = False) -> DataFrame:

@@ -1,4 +1,6 @@
 import os
+import re
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pytest
@@ -54,6 +56,32 @@ def test_counts_inside_a_long_word_equal_the_library(text):
     assert COUNTER._counts_inside(text) == [count(text[:end]) for end in range(1, len(text) + 1)]
 
 
+def cut_places(text):
+    """Ends of prefixes that part no special token, and no accent from the letter it is composed with."""
+    parts = [m.span() for token in ("<|startoftext|>", "<|endoftext|>") for m in re.finditer(re.escape(token), text)]
+    composed = normalize("NFC", text)
+    return [e for e in range(1, len(text) + 1) if composed == normalize("NFC", text[:e]) + normalize("NFC", text[e:]) and not any(a < e < b for a, b in parts)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["e\u0301", "o\u0323\u0302", "\u0301", "a", "Z", "\u0130", "\u1112\u1161\u11ab", "<|endoftext|>", "'re", "7", "!", "\u0e31", "\u212b"]), max_size=30))
+def test_counts_inside_words_with_separate_accents_equal_the_library(parts):
+    text = "".join(parts)
+    found = {end: n for end, n in enumerate(COUNTER._counts_inside(text), 1) if n is not None}
+    assert found == {end: count(text[:end]) for end in found}
+    if is_normalized("NFC", text):
+        assert list(found) == cut_places(text)
+    assert set(found) <= set(cut_places(text)) and (not text or len(text) in found)
+
+
+@pytest.mark.parametrize("letters", ["e\u0301", "x\u0303o\u0302", "a" + "\u0301" * 5000])
+def test_unbroken_text_with_separate_accents(documents, letters):
+    text = (letters * 1_000_000)[:1_000_000]
+    row = token_counts.count_prefix_tokens(documents([text]), PATH, 2048).first()
+    assert row.over_limit
+    assert count(text[: row.fitting_chars]) <= 2048
+
+
 def test_unbroken_text_of_a_million_characters(documents):
     text = ("QmFzZTY0IGlzIG5vdCB0ZXh0" * 42_000)[:1_000_000]
     row = token_counts.count_prefix_tokens(documents([text]), PATH, 2048).first()
