@@ -196,9 +196,9 @@ def conform(value: Column, source_type, column: WarehouseColumn, table: str) ->
 def build_table(cleaned: DataFrame, spec: TableSpec, clock: RunClock, guard: bool = True) -> DataFrame:
     """Project the cleaned rows into ``spec``'s typed columns, in spec order.
 
-    With ``guard`` set, NOT NULL columns and overflows raise while the rows are
-    computed (so inside the writing job); otherwise nulls and bad casts are only
-    reported by :func:`cast_violations`.
+    A number that overflows its column raises while the rows are computed (so inside
+    the writing job). With ``guard`` set, a null in a NOT NULL column does so too;
+    :func:`cast_violations` reports bad casts without raising.
     """
     types = {f.name: f.dataType for f in cleaned.schema.fields}
     rows = cleaned
