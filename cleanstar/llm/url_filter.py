@@ -6,7 +6,8 @@ second one takes for such errors, and so on until no error is left. Since the ca
 is built over every key that the corpus holds, its answers are exact, and a lookup
 reads a few bits in place of a join. The first filter is sized so that it errs about as
 often as there are listed keys: all filters together then grow with the list, and hardly
-with the corpus.
+with the corpus. A list too long for filters that every task can hold is dealt into
+shares by key, and the addresses pass the cascades of one share after the other.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cleanstar.sources.tables import fresh_root
 
 BITS_PER_KEY, HASHES = 12, 4
-#: Words of 64 bits that one filter may have; a filter is sent to every task.
+#: Words of 64 bits that one filter may have, about; a filter is sent to every task.
 MAX_WORDS = 1 << 22
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -55,8 +56,6 @@ def _spots(key: Column, level: int, words: int) -> list[Column]:
 
 def _build_filter(spark: SparkSession, keys: DataFrame, count: int, bits_per_key: int, level: int, path: str) -> BloomFilter:
     words = max(1, -(-count * bits_per_key // 64))
-    if words > MAX_WORDS:
-        raise ValueError(f"a filter for {count} keys is too large to send to every task")
     spots = keys.select(F.explode(F.array(*_spots(F.col("key"), level, words))).alias("spot"))
     bit = F.expr("shiftleft(1L, cast(spot % 64 as int))")
     held = spots.groupBy((F.col("spot") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
@@ -67,6 +66,12 @@ def _build_filter(spark: SparkSession, keys: DataFrame, count: int, bits_per_key
     return BloomFilter(spark.read.parquet(path), words)
 
 
+def _first_bits(listed: int, others: int) -> int:
+    """Bits for each listed key with which the first filter errs as often as there are listed keys, at most."""
+    # A filter errs for a share of (HASHES / bits) ** HASHES of the keys at most.
+    return max(BITS_PER_KEY, math.ceil(HASHES * (others / listed) ** (1 / HASHES)))
+
+
 class BloomCascade:
     """Exact membership in ``listed`` for every key of ``universe``."""
 
@@ -77,10 +82,8 @@ class BloomCascade:
         keys = listed.select("key").dropna().distinct()
         others = universe.select("key").dropna().distinct().join(keys, "key", "left_anti")
         while count := keys.count():
-            level, bits = len(self.levels), BITS_PER_KEY
-            if level == 0:
-                # A filter errs for a share of (HASHES / bits) ** HASHES of the keys at most.
-                bits = max(bits, math.ceil(HASHES * (others.count() / count) ** (1 / HASHES)))
+            level = len(self.levels)
+            bits = BITS_PER_KEY if level else _first_bits(count, others.count())
             self.levels.append(_build_filter(spark, keys, count, bits, level, f"{folder}/filter-{level}"))
             errors = others.where(self.levels[-1].may_hold(F.col("key"), level))
             errors.write.parquet(f"{folder}/errors-{level}")
@@ -94,6 +97,10 @@ class BloomCascade:
         return answer
 
 
+def _in_share(key: Column, share: int, shares: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("share"), key), F.lit(shares)) == share if shares > 1 else F.lit(True)
+
+
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The rule that applies to each page's address, and its verdict.
 
@@ -120,11 +127,22 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataF
     keyed = parsed.select("*", *[key.alias(name) for key, name in zip(candidates, names, strict=True)])
     stored = fresh_root(spark, "url-keys")
     keyed.select(F.explode(F.array(F.lit(None).cast("string"), *names)).alias("key")).dropna().distinct().write.parquet(stored)
-    found = [F.lit(None).cast("struct<chars:int,verdict:string,rule:string>")]
-    for verdict in ("allow", "block"):
-        cascade = BloomCascade(spark, listed.where(F.col("verdict") == verdict), spark.read.parquet(stored))
-        for name in names:
-            match = F.struct(F.length(name).alias("chars"), F.lit(verdict).alias("verdict"), F.col(name).alias("rule"))
-            found.append(F.when(F.col(name).isNotNull() & cascade.holds(F.col(name)), match))
-    best = keyed.withColumn("best", F.array_max(F.array(*found)))
+    universe = spark.read.parquet(stored)
+    count = listed.count()
+    shares = -(-count * _first_bits(count, universe.count()) // (64 * MAX_WORDS)) if count else 1
+    best = keyed.withColumn("best", F.lit(None).cast("struct<chars:int,verdict:string,rule:string>"))
+    for share in range(shares):
+        found = [F.col("best")]
+        for verdict in ("allow", "block"):
+            rules_here = listed.where((F.col("verdict") == verdict) & _in_share(F.col("key"), share, shares))
+            cascade = BloomCascade(spark, rules_here, universe.where(_in_share(F.col("key"), share, shares)))
+            for name in names:
+                match = F.struct(F.length(name).alias("chars"), F.lit(verdict).alias("verdict"), F.col(name).alias("rule"))
+                here = F.col(name).isNotNull() & _in_share(F.col(name), share, shares)
+                found.append(F.when(here & cascade.holds(F.col(name)), match))
+        best = best.withColumn("best", F.array_max(F.array(*found)))
+        if shares > 1:  # so that tasks hold the filters of one share at a time
+            passed = fresh_root(spark, "url-matches")
+            best.write.parquet(passed)
+            best = spark.read.parquet(passed)
     return best.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))

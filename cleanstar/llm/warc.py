@@ -25,8 +25,8 @@ from cleanstar.llm.batches import small_batches
 REVISIT_BYTES = 100
 #: A gap up to this size is read along; a range ends after this many bytes.
 GAP_BYTES, RANGE_BYTES = 64 << 10, 8 << 20
-#: Bytes of an archive that one reading task takes on.
-SHARE_BYTES = 64 << 20
+#: Bytes of an archive that are read by one task.
+SHARE_BYTES = 8 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "page_id long, url string, payload_digest string, record_type string, refers_to long, archive string, offset long, length long"
@@ -155,7 +155,9 @@ def read_records(index: DataFrame, folder: str, keep_payload: bool = True) -> Da
                 rows.append((identifier(head["WARC-Record-ID"]), head["WARC-Target-URI"], size, digest, head["WARC-Type"], refers_to, stored)[: len(schema)])
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
+    # Index rows are tiny, so the number of tasks follows from the bytes that they stand for.
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // SHARE_BYTES) + index.sparkSession.sparkContext.defaultParallelism
     share = F.floor(F.col("offset") / SHARE_BYTES)
-    dealt = index.select("archive", "offset", "length").repartition("archive", share).sortWithinPartitions("archive", "offset")
+    dealt = index.select("archive", "offset", "length").repartition(tasks, "archive", share).sortWithinPartitions("archive", "offset")
     ddl = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
     return dealt.mapInArrow(read, ddl + (", payload binary" if keep_payload else ""))

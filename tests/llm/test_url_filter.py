@@ -52,3 +52,16 @@ def test_filters_grow_with_the_list_and_not_with_the_corpus(spark):
     cascade = url_filter.BloomCascade(spark, universe.where("key < 5"), universe)
     assert sum(level.words for level in cascade.levels) < 20
     assert {r.key for r in universe.where(cascade.holds(universe.key)).collect()} == set("01234")
+
+
+def test_a_list_too_long_for_one_filter_is_judged_in_shares(spark, monkeypatch):
+    rules = [(f"h{i}.com", f"/{i % 3}"[: i % 3], "block" if i % 2 else "allow") for i in range(60)] + [("com", "/", "block")]
+    urls = [f"https://{'www.' * (i % 2)}h{i}.com/{i % 4}" for i in range(90)] + [None, "x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    monkeypatch.setattr(url_filter, "MAX_WORDS", 5)
+    shared = []
+    build = url_filter.BloomCascade
+    monkeypatch.setattr(url_filter, "BloomCascade", lambda *args: shared.append(build(*args)) or shared[-1])
+    rows = url_filter.judge_urls(spark, pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert len(shared) > 4
+    assert {tuple(r) for r in rows} == {(i, *judge(u, rules)) for i, u in enumerate(urls)}
