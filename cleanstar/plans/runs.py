@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cleanstar.clock import RunClock
 from cleanstar.functions.identity import IdentityKeying
-from cleanstar.operators import checks, cleaning, identity, lineage, privacy, warehouse
+from cleanstar.operators import checks, cleaning, identity, lineage, privacy, risk, warehouse
 from cleanstar.plans import jobs, mart, profiles, reports
 from cleanstar.sources import csv_files
 from cleanstar.sources.csv_lines import file_summary, parse_csv_lines
@@ -31,6 +31,11 @@ RAW = "motor_policies"
 NAME_POOL = "name_pool"
 CSV_LINES = "policy_csv_lines"
 
+#: What an outsider may know about a customer.
+KNOWN_ATTRIBUTES = (
+    "Date_birth", "Date_driving_licence", "Area", "Type_fuel", "Year_matriculation", "Power", "Cylinder_capacity", "N_doors",
+)
+
 def _keying(seed: int, locale: str) -> IdentityKeying:
     return IdentityKeying(seed=seed, locale=locale)
 
@@ -212,6 +217,15 @@ def mask_policy_pii(
     return privacy.mask_columns(cleaned, salt, hash_columns, drop_columns)
 
 
+def reidentification_risk(spark, tables_dir, *, salt: str, attributes=KNOWN_ATTRIBUTES, as_of=None, seed=42, locale="en_US") -> DataFrame:
+    """How easily customers of the masked policy table are singled out by what an outsider may know.
+
+    One row for each combination of ``attributes``: its groups, the smallest one, and the
+    customers that are alone in a group.
+    """
+    return risk.combination_risk(mask_policy_pii(spark, tables_dir, salt=salt, as_of=as_of, seed=seed, locale=locale), attributes)
+
+
 def maintain_identity_map(spark, tables_dir, batches=3, seed=42, locale="en_US", root=None) -> DataFrame:
     """Feed the raw table to the stored identity map in ``batches`` Ingest_ts ranges."""
     from cleanstar.plans import identity_store
