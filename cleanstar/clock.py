@@ -71,4 +71,5 @@ class RunClock:
 
 def utc_text_to_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text in UTC to a TIMESTAMP, independent of the session zone."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    whole = text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(whole, F.concat(text, F.lit("+00:00")).try_cast("timestamp"))

@@ -12,10 +12,8 @@ or year positions never match the same text, and where day-first and
 month-first both match, the day-first reading can only fail on a day above 28,
 which then cannot be a month. All layouts of a profile form one
 alternation, which Java's regular expressions try in order; the matching text is
-rewritten to ``year|month|day`` by group references and turned into a date by
-one conversion. Each value costs one regular-expression test and one rewrite,
-with no exception handling, and the generated code stays small enough for the
-JIT compiler.
+rewritten to ``year-month-day`` by group references and cast to a date. Each value
+costs one rewrite, and the generated code stays small enough for the JIT compiler.
 
 Everything here is a native Catalyst expression: no Python runs per row.
 """
@@ -23,11 +21,14 @@ Everything here is a native Catalyst expression: no Python runs per row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
+from cleanstar.functions.values import computed_once
+
 # Texts that mean "no date", compared after lower-casing, without trimming.
 NULL_TOKENS = ("", "nan", "nat", "none", "null")
 
@@ -96,7 +97,7 @@ def combined_shape(layouts: tuple[DateLayout, ...]) -> str:
 
 
 def _canonical_replacement(layouts: tuple[DateLayout, ...]) -> str:
-    """``year|month|day`` built from the groups of whichever alternative matched.
+    """``year-month-day`` built from the groups of whichever alternative matched.
 
     Each layout has exactly three groups, so layout ``k`` owns groups ``3k+1`` to
     ``3k+3``; groups of the alternatives that did not match are empty.
@@ -104,10 +105,12 @@ def _canonical_replacement(layouts: tuple[DateLayout, ...]) -> str:
     def refs(role: str) -> str:
         return "".join(f"${3 * k + getattr(layout, role)}" for k, layout in enumerate(layouts))
 
-    return f"{refs('year_group')}|{refs('month_group')}|{refs('day_group')}"
+    # No layout accepts a text that ends in a bar, so the bar tells rewritten texts from others.
+    return f"{refs('year_group')}-{refs('month_group')}-{refs('day_group')}|"
 
 
 ISO_DATE = "yyyy-MM-dd"
+_ISO_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_temporal(data_type: DataType) -> bool:
@@ -120,32 +123,29 @@ def is_null_token(text: Column) -> Column:
 
 
 def _date_from_parts(canonical: Column) -> Column:
-    """The date named by ``year|month|day`` text (month as number or English name); null if impossible."""
-    parts = F.split(canonical, r"\|")
-    month_text = parts[1]
-    prefixes = F.array(*[F.lit(p) for p in _MONTH_PREFIXES])
-    month = F.when(month_text.rlike("^[0-9]+$"), month_text.cast("int")).otherwise(
-        F.array_position(prefixes, F.lower(F.substring(month_text, 1, 3))).cast("int")
-    )
-    midnight = F.try_make_timestamp_ntz(
-        parts[0].cast("int"), month, parts[2].cast("int"), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return midnight.cast("date")
+    """The date named by ``year-month-day`` text (month as number or English name); null if impossible."""
+    parts = F.split(canonical, "-")
+    # Names are ASCII here, and plain replacement of letters is much faster than lower().
+    prefix = F.translate(F.substring(parts[1], 1, 3), ascii_uppercase, ascii_lowercase)
+    month = F.floor((F.instr(F.lit("".join(_MONTH_PREFIXES)), prefix) + 2) / 3)
+    # Few texts name the month, so only those that don't read as numbers are taken apart.
+    return F.coalesce(canonical.try_cast("date"), F.concat_ws("-", parts[0], month, parts[2]).try_cast("date"))
 
 
 def parse_date(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
     """The date read by the first layout that reads the text, else null (null tokens too).
 
-    One test of the combined alternation and, on a match, one rewrite of the
-    text to ``year|month|day``; the date is then built with
-    ``try_make_timestamp_ntz`` (no text parser, no time zone, null for an
-    impossible day such as 31 February).
+    One rewrite of the text to ``year-month-day`` by the combined alternation, which
+    leaves any other text as it is; the date is then read by a plain cast (no time
+    zone, null for an impossible day such as 31 February).
     """
-    shape = combined_shape(layouts)
-    canonical = F.when(
-        ~is_null_token(text) & text.rlike(shape), F.regexp_replace(text, shape, _canonical_replacement(layouts))
-    )
-    return _date_from_parts(canonical)
+    rewritten = F.regexp_replace(text, combined_shape(layouts), _canonical_replacement(layouts))
+    return computed_once(rewritten, lambda r: _date_from_parts(F.when(r != text, F.rtrim(r, F.lit("|")))))
+
+
+def read_iso_date(text: Column) -> Column:
+    """The date of a ``yyyy-MM-dd`` text; null for any other text."""
+    return F.when(text.rlike(_ISO_TEXT), text.try_cast("date"))
 
 
 def layout_number(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
@@ -170,7 +170,7 @@ def standardize_date_text(value: Column, data_type: DataType, layouts: tuple[Dat
     """A date column's value as ``yyyy-MM-dd`` text, whatever its input type."""
     if is_temporal(data_type):
         return F.date_format(value, ISO_DATE)
-    return F.date_format(parse_date(value.cast("string"), layouts), ISO_DATE)
+    return parse_date(value.cast("string"), layouts).cast("string")
 
 
 def days_between(later: Column, earlier: Column) -> Column:

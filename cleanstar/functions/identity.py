@@ -63,9 +63,14 @@ def name_index(digest: Column, field_slot: int, list_size: int) -> Column:
     return F.pmod(digest_slice(digest, 1 + 8 * field_slot), F.lit(list_size))
 
 
+def _padded(number: Column, width: int) -> Column:
+    """A number of at most ``width`` digits with leading zeros."""
+    return F.lpad(number.cast("string"), width, "0")
+
+
 def zip_code(digest: Column) -> Column:
     """Five ASCII digits; null for a null digest."""
-    return F.when(digest.isNotNull(), F.format_string("%05d", F.pmod(digest_slice(digest, 17), F.lit(100000))))
+    return F.when(digest.isNotNull(), _padded(F.pmod(digest_slice(digest, 17), F.lit(100000)), 5))
 
 
 def ssn(digest: Column) -> Column:
@@ -75,7 +80,7 @@ def ssn(digest: Column) -> Column:
     area = F.when(area >= 666, area + 1).otherwise(area)
     group = F.pmod(F.floor(v / 898), F.lit(99)) + 1
     serial = F.pmod(F.floor(v / (898 * 99)), F.lit(9999)) + 1
-    return F.when(digest.isNotNull(), F.format_string("%03d-%02d-%04d", area, group, serial))
+    return F.when(digest.isNotNull(), F.concat_ws("-", _padded(area, 3), _padded(group, 2), _padded(serial, 4)))
 
 
 def _plate_text(index: Column) -> Column:
@@ -90,7 +95,7 @@ def _plate_text(index: Column) -> Column:
         letter(F.pmod(F.floor(letters / 26), F.lit(26))),
         letter(F.pmod(letters, F.lit(26))),
         F.lit("-"),
-        F.format_string("%04d", digits),
+        _padded(digits, 4),
     )
 
 

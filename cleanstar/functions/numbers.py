@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cleanstar.functions.values import computed_once
+
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NAN_TEXT = r"(?i)^[+-]?nan\z"
@@ -56,30 +58,33 @@ def trim_white_space(text: Column) -> Column:
 
 def strict_integer(text: Column, target: str) -> Column:
     """Sign and ASCII digits only, surrounding spaces ignored; out of range is null."""
-    trimmed = trim_spaces(text.cast("string"))
     low, high = _INTEGER_RANGES[target]
-    as_long = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
-    return F.when(as_long.between(low, high), as_long.cast(target))
+
+    def read(trimmed: Column) -> Column:
+        return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
+
+    as_long = computed_once(trim_spaces(text.cast("string")), read)
+    return as_long if target == "bigint" else computed_once(as_long, lambda n: F.when(n.between(low, high), n.cast(target)))
 
 
 def strict_double(text: Column) -> Column:
     """Decimal or exponent notation, or nan/inf words kept as NaN/infinity."""
-    trimmed = trim_spaces(text.cast("string"))
-    return (
-        F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
+    return computed_once(
+        trim_spaces(text.cast("string")),
+        lambda trimmed: F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
         .when(trimmed.rlike(_NAN_TEXT), F.lit(float("nan")))
         .when(trimmed.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(trimmed.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
+        .when(trimmed.rlike(_NEG_INF_TEXT), F.lit(float("-inf"))),
     )
 
 
 def lenient_double(text: Column) -> Column:
     """A decimal number, surrounding white space ignored; inf words are infinity; nan is null."""
-    trimmed = trim_white_space(text.cast("string"))
-    return (
-        F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
+    return computed_once(
+        trim_white_space(text.cast("string")),
+        lambda trimmed: F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
         .when(trimmed.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(trimmed.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
+        .when(trimmed.rlike(_NEG_INF_TEXT), F.lit(float("-inf"))),
     )
 
 
@@ -89,9 +94,14 @@ def lenient_integer(text: Column, target: str = "bigint") -> Column:
     The digits before the point are read as they stand, so nothing is rounded; only
     exponent notation goes through a wide decimal.
     """
-    trimmed = trim_white_space(text.cast("string"))
     low, high = _INTEGER_RANGES[target]
-    number = F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed)
+    trimmed = trim_white_space(text.cast("string"))
+    number = computed_once(trimmed, lambda t: F.when(t.rlike(_DECIMAL_TEXT), t))
+    return computed_once(number, lambda n: _truncated(n, low, high).cast(target))
+
+
+def _truncated(number: Column, low: int, high: int) -> Column:
+    """A decimal number's text as a bigint without its fraction; null out of range."""
     digits = F.regexp_extract(number, r"^([+-]?[0-9]*)(?:\.[0-9]*)?$", 1)
     scaled = number.try_cast("decimal(38,18)")
     truncated = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
@@ -101,7 +111,7 @@ def lenient_integer(text: Column, target: str = "bigint") -> Column:
         .when(digits.rlike("[0-9]"), digits.try_cast("bigint"))
         .when(number.isNotNull(), F.lit(0).cast("bigint"))
     )
-    return F.when(whole.between(low, high), whole.cast(target))
+    return F.when(whole.between(low, high), whole)
 
 
 def is_number_text(text: Column) -> Column:

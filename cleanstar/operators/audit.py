@@ -72,7 +72,7 @@ def clean_with_audit(
     # First projection: every parse runs once per value, into its own column. The
     # second projection refers to these columns several times; Spark keeps the two
     # projections apart rather than repeat the parsing.
-    parsed = {f"_iso_{c}": F.date_format(dates.parse_date(F.col(c).cast("string"), profile.layouts), dates.ISO_DATE)
+    parsed = {f"_iso_{c}": dates.parse_date(F.col(c).cast("string"), profile.layouts).cast("string")
               for c in date_columns}
     parsed.update({f"_num_{r.column}": reader(F.col(r.column).cast("string"), r) for r in rules})
     has_year = YEAR_COLUMN in fields

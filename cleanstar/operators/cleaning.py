@@ -123,7 +123,7 @@ def check_year_range(df: DataFrame, column: str, clock: RunClock, lenient: bool
 
 
 def birth_age_days(iso_text: Column, clock: RunClock) -> Column:
-    return dates.days_between(clock.date_column(), F.try_to_date(iso_text, dates.ISO_DATE))
+    return dates.days_between(clock.date_column(), dates.read_iso_date(iso_text))
 
 
 def in_age_window(iso_text: Column, clock: RunClock) -> Column:

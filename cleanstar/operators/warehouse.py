@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from cleanstar.clock import RunClock, utc_text_to_timestamp
+from cleanstar.functions.dates import read_iso_date
 from cleanstar.operators.checks import not_null_guard
 
 _INTEGER_BOUNDS = {"smallint": (-32768, 32767), "int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
@@ -187,7 +188,7 @@ def conform(value: Column, source_type, column: WarehouseColumn, table: str) ->
             nan_to_null.cast(t)
         )
     if t == "date":
-        return F.try_to_date(F.substring(value.cast("string"), 1, 10), "yyyy-MM-dd")
+        return read_iso_date(F.substring(value.cast("string"), 1, 10))
     if t == "timestamp":
         return utc_text_to_timestamp(value.cast("string"))
     return value.cast(t)

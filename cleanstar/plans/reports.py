@@ -215,7 +215,7 @@ def fanout(fact: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFr
 
 def premium_by_renewal_year(cleaned: DataFrame) -> DataFrame:
     """Policies and premium by year of last renewal; premiums rounded half up to cents first."""
-    year = F.year(F.try_to_date(F.col("Date_last_renewal"), dates.ISO_DATE)).alias("renewal_year")
+    year = F.year(dates.read_iso_date(F.col("Date_last_renewal"))).alias("renewal_year")
     premium = F.col("Premium")
     usable = premium.isNotNull() & ~F.isnan(premium)
     cents = F.when(usable, premium.cast("decimal(20,2)"))

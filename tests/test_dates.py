@@ -94,3 +94,15 @@ def test_layout_usage_adds_up_to_row_count(spark, medium_tables):
     totals = {r["column_name"]: r["n"] for r in usage.groupBy("column_name").agg(F.sum("row_count").alias("n")).collect()}
     assert len(totals) == 6
     assert set(totals.values()) == {rows}
+
+
+def test_each_text_is_matched_once(spark):
+    """One pass of the long pattern for each value, also where the date is used several times."""
+    text = spark.createDataFrame([("3 March 2020",)], "t string")
+    plan = text.select(parse_date(F.col("t"), TABLE_LAYOUTS).alias("d"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1 and "RLIKE" not in plan
+
+
+def test_texts_that_look_rewritten_are_no_dates(spark):
+    texts = spark.createDataFrame([("2020-01-02|",), ("2020-Jan-02|",), ("2020-13-02",), ("31/02/2020",)], "t string")
+    assert texts.where(parse_date(F.col("t"), TABLE_LAYOUTS).isNotNull()).count() == 0
