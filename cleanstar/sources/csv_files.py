@@ -14,6 +14,9 @@ from pyspark.sql.types import StringType, StructType
 # Read marker for a quoted empty field, told apart from an unquoted empty (null) one.
 _EMPTY_MARK = "\u0000empty\u0000"
 
+#: Rows of one file at most. A file is read back by one task, so it must not grow with the table.
+ROWS_PER_FILE = 200_000
+
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -30,7 +33,7 @@ def write_csv_folder(df: DataFrame, folder: str) -> int:
     """Write ``df`` as a folder of headed CSV files, replacing the folder; returns rows written."""
     observation = Observation(f"csv_rows_{abs(hash(folder))}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**_OPTIONS).csv(folder)
+    observed.write.mode("overwrite").options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder)
     return observation.get["rows"]
 
 
