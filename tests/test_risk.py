@@ -40,6 +40,15 @@ def test_made_up_customers(spark, size):
     assert len(found) == 15 and set(found) == by_grouping(rows, attributes)
 
 
+def test_common_values_are_counted_across_tasks(spark):
+    # Made-up customers. One of them holds half of the rows, and every value is more common than a task's share.
+    rows = [(0 if i % 2 else i % 97, i % 2 or None, i % 3, "x", i % 5 * (i % 2)) for i in range(600)]
+    df = spark.createDataFrame(rows, "ID long, area int, doors int, fuel string, power int")
+    attributes = ["area", "doors", "fuel", "power"]
+    found = [tuple(r) for r in combination_risk(df, attributes, task_rows=20).collect()]
+    assert len(found) == 15 and set(found) == by_grouping(rows, attributes)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_masked_policies(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
