@@ -148,14 +148,16 @@ def start_csv_audit_stream(
     Outputs are three tables under ``output_folder`` (``cleaned``, ``audit``,
     ``quarantine``), each partitioned by micro-batch id. A file is processed in
     exactly one batch (the source's log), and a replayed batch overwrites its
-    own partitions.
+    own partitions. A micro-batch of few files is still cleaned on all cores.
     """
     lines = read_landed_files(spark, landing, LINES_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         file_count = batch.select("file_name").distinct().count()
         staged_path = f"{output_folder}/_staged/{BATCH_COLUMN}={batch_id}"
-        jobs.clean_csv_lines(batch, clock, file_count).lines.write.mode("overwrite").parquet(staged_path)
+        # Cleaning a line costs far more than moving it, and several tasks a core even out slow ones.
+        dealt = batch.repartition(4 * spark.sparkContext.defaultParallelism)
+        jobs.clean_csv_lines(dealt, clock, file_count).lines.write.mode("overwrite").parquet(staged_path)
         staged = jobs.CsvCleaning(spark.read.parquet(staged_path))
         outputs = {"cleaned": staged.cleaned(name_pool, keying), "audit": staged.audit(), "quarantine": staged.quarantined()}
         for name, df in outputs.items():

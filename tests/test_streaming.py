@@ -1,3 +1,6 @@
+from run_date import AS_OF
+
+from cleanstar.clock import RunClock
 from cleanstar.plans import jobs, runs
 from cleanstar.streaming import policies
 
@@ -16,3 +19,15 @@ def test_enrich_stream_restarts_without_loss_or_repeat(spark, small_tables, scra
     batch = jobs.enrich(raw, pool)
     assert streamed.count() == raw.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_few_delivered_files_are_cleaned_by_many_tasks(spark, small_tables, scratch):
+    lines = runs._csv_lines(spark, small_tables)
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    query = policies.start_csv_audit_stream(
+        spark, f"{scratch}/landing", runs._name_pool(spark, small_tables), f"{scratch}/out", f"{scratch}/checkpoint", RunClock.of(AS_OF)
+    )
+    policies.run_to_completion(query)
+    assert len(spark.read.parquet(f"{scratch}/out/_staged").inputFiles()) > 1
+    streamed, batch = policies.read_stream_output(spark, f"{scratch}/out", "audit"), runs.audit_policy_csv_changes(spark, small_tables, AS_OF)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
