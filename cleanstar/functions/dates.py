@@ -105,8 +105,8 @@ def _canonical_replacement(layouts: tuple[DateLayout, ...]) -> str:
     def refs(role: str) -> str:
         return "".join(f"${3 * k + getattr(layout, role)}" for k, layout in enumerate(layouts))
 
-    # No layout accepts a text that ends in a bar, so the bar tells rewritten texts from others.
-    return f"{refs('year_group')}-{refs('month_group')}-{refs('day_group')}|"
+    # No layout accepts a text that ends in a space, so the space tells rewritten texts from others.
+    return f"{refs('year_group')}-{refs('month_group')}-{refs('day_group')} "
 
 
 ISO_DATE = "yyyy-MM-dd"
@@ -140,7 +140,7 @@ def parse_date(text: Column, layouts: tuple[DateLayout, ...]) -> Column:
     zone, null for an impossible day such as 31 February).
     """
     rewritten = F.regexp_replace(text, combined_shape(layouts), _canonical_replacement(layouts))
-    return computed_once(rewritten, lambda r: _date_from_parts(F.when(r != text, F.rtrim(r, F.lit("|")))))
+    return computed_once(rewritten, lambda r: _date_from_parts(F.when(r != text, r)))
 
 
 def read_iso_date(text: Column) -> Column:

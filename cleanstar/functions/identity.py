@@ -73,17 +73,22 @@ def zip_code(digest: Column) -> Column:
     return F.when(digest.isNotNull(), _padded(F.pmod(digest_slice(digest, 17), F.lit(100000)), 5))
 
 
-def ssn(digest: Column) -> Column:
-    """``NNN-NN-NNNN`` with area 001-899 except 666, group 01-99, serial 0001-9999; null for a null digest."""
-    v = digest_slice(digest, 25)
+def ssn_number(digest: Column) -> Column:
+    """The number that a social security number is made from."""
+    return digest_slice(digest, 25)
+
+
+def ssn(v: Column) -> Column:
+    """``NNN-NN-NNNN`` with area 001-899 except 666, group 01-99, serial 0001-9999; null for null."""
     area = F.pmod(v, F.lit(898)) + 1
     area = F.when(area >= 666, area + 1).otherwise(area)
     group = F.pmod(F.floor(v / 898), F.lit(99)) + 1
     serial = F.pmod(F.floor(v / (898 * 99)), F.lit(9999)) + 1
-    return F.when(digest.isNotNull(), F.concat_ws("-", _padded(area, 3), _padded(group, 2), _padded(serial, 4)))
+    return F.when(v.isNotNull(), F.concat_ws("-", _padded(area, 3), _padded(group, 2), _padded(serial, 4)))
 
 
-def _plate_text(index: Column) -> Column:
+def licence_plate(index: Column) -> Column:
+    """``AAA-9999``, by the number of the plate; null for null."""
     letters = F.floor(index / 10**4)
     digits = F.pmod(index, F.lit(10**4))
 
@@ -99,8 +104,8 @@ def _plate_text(index: Column) -> Column:
     )
 
 
-def licence_plate(key: Column, digest: Column, keying: IdentityKeying) -> Column:
-    """``AAA-9999``: a permutation of the key for integer keys, a hash otherwise."""
+def plate_number(key: Column, digest: Column, keying: IdentityKeying) -> Column:
+    """The number of a key's plate: a permutation of the key for integer keys, a hash otherwise."""
     text = key_text(key)
     multiplier, offset = keying.plate_affine()
     as_integer = F.when(text.rlike(_CANONICAL_INTEGER), text.try_cast("bigint"))
@@ -108,5 +113,4 @@ def licence_plate(key: Column, digest: Column, keying: IdentityKeying) -> Column
         F.lit(multiplier) * F.pmod(as_integer, F.lit(PLATE_SPACE)) + F.lit(offset), F.lit(PLATE_SPACE)
     )
     hashed = F.pmod(digest_slice(digest, 2, 15), F.lit(PLATE_SPACE))
-    index = F.coalesce(permuted, hashed)
-    return F.when(digest.isNotNull(), _plate_text(index))
+    return F.when(digest.isNotNull(), F.coalesce(permuted, hashed))

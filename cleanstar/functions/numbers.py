@@ -58,13 +58,11 @@ def trim_white_space(text: Column) -> Column:
 
 def strict_integer(text: Column, target: str) -> Column:
     """Sign and ASCII digits only, surrounding spaces ignored; out of range is null."""
-    low, high = _INTEGER_RANGES[target]
-
     def read(trimmed: Column) -> Column:
         return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
 
     as_long = computed_once(trim_spaces(text.cast("string")), read)
-    return as_long if target == "bigint" else computed_once(as_long, lambda n: F.when(n.between(low, high), n.cast(target)))
+    return as_long if target == "bigint" else as_long.try_cast(target)
 
 
 def strict_double(text: Column) -> Column:

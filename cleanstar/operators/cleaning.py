@@ -100,12 +100,12 @@ def clean_numbers(df: DataFrame, rules: Iterable[NumericRule], lenient: bool = F
     """Cast each rule's column through text and apply its sign rule; absent columns are skipped."""
     present = set(df.columns)
     reader = lenient_number if lenient else strict_number
-    exprs = {
-        rule.column: apply_sign_rule(reader(F.col(rule.column).cast("string"), rule), rule, lenient)
-        for rule in rules
-        if rule.column in present
-    }
-    return df.withColumns(exprs) if exprs else df
+    rules = [rule for rule in rules if rule.column in present]
+    if not rules:
+        return df
+    # The sign rule uses a number several times, so the text is read in a step of its own.
+    read = df.withColumns({rule.column: reader(F.col(rule.column).cast("string"), rule) for rule in rules})
+    return read.withColumns({rule.column: apply_sign_rule(F.col(rule.column), rule, lenient) for rule in rules})
 
 
 def year_value(value: Column, lenient: bool) -> Column:
@@ -118,8 +118,9 @@ def check_year_range(df: DataFrame, column: str, clock: RunClock, lenient: bool
     """Keep years from 1900 to the year of the run clock, inclusive; anything else is null."""
     if column not in df.columns:
         return df
-    year = year_value(F.col(column), lenient)
-    return df.withColumn(column, F.when(year.between(MIN_YEAR, clock.year), year))
+    year = F.col(column)
+    read = df.withColumn(column, year_value(year, lenient))
+    return read.withColumn(column, F.when(year.between(MIN_YEAR, clock.year), year))
 
 
 def birth_age_days(iso_text: Column, clock: RunClock) -> Column:

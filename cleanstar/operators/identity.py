@@ -94,6 +94,8 @@ def attach_identity(
         {
             "_first_name_idx": idf.name_index(digest, 0, lists.first_size),
             "_last_name_idx": idf.name_index(digest, 1, lists.last_size),
+            "_plate_number": idf.plate_number(k, digest, keying),
+            "_ssn_number": idf.ssn_number(digest),
         }
     )
     joined = with_keys.join(first, "_first_name_idx", "left").join(last, "_last_name_idx", "left")
@@ -102,8 +104,8 @@ def attach_identity(
         F.col("First_Name"),
         F.col("Last_Name"),
         idf.zip_code(digest).alias("ZipCode"),
-        idf.licence_plate(k, digest, keying).alias("LicensePlateNumber"),
-        idf.ssn(digest).alias("SSN"),
+        idf.licence_plate(F.col("_plate_number")).alias("LicensePlateNumber"),
+        idf.ssn(F.col("_ssn_number")).alias("SSN"),
     )
 
 

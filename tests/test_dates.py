@@ -104,5 +104,5 @@ def test_each_text_is_matched_once(spark):
 
 
 def test_texts_that_look_rewritten_are_no_dates(spark):
-    texts = spark.createDataFrame([("2020-01-02|",), ("2020-Jan-02|",), ("2020-13-02",), ("31/02/2020",)], "t string")
+    texts = spark.createDataFrame([("2020-01-02|",), ("2020-01-02 ",), ("2020-Jan-02|",), ("2020-13-02",), ("31/02/2020",)], "t string")
     assert texts.where(parse_date(F.col("t"), TABLE_LAYOUTS).isNotNull()).count() == 0

@@ -92,3 +92,11 @@ def test_table_profile_keeps_rows_and_is_idempotent(spark, small_tables):
     )
     assert again.exceptAll(cleaned).count() == 0
     assert cleaned.exceptAll(again).count() == 0
+
+
+def test_values_used_several_times_are_read_once(spark):
+    df = spark.createDataFrame([(1, "-2.5", "2020")], "ID long, Premium string, Year_matriculation string")
+    cleaned = cleaning.check_year_range(profiles.clean_numbers(df, profiles.TABLE_PROFILE), "Year_matriculation", CLOCK)
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    # One such expression reads the text of one column.
+    assert plan.count("transform(") == 2
